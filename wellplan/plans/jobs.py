@@ -23,6 +23,7 @@ from wellplan.sources.tables import (
     PROPERTY_DATES,
     PROPERTY_SCHEMA,
     SEGMENT_SCHEMA,
+    spread,
 )
 from wellplan.runtime import path_exists
 
@@ -44,7 +45,7 @@ class Inputs:
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export with its declared types and job column names."""
-    return normalize_columns(spark.read.schema(schema).parquet(path), csv_names=True)
+    return normalize_columns(spread(spark.read.schema(schema).parquet(path)), csv_names=True)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -105,8 +106,9 @@ def build_curve_tables_job(spark: SparkSession, briscoe_path: str, galvan_path:
     """Both segment exports to the written curve catalog and curve lookup."""
     b = read_export(spark, briscoe_path, SEGMENT_SCHEMA)
     g = read_export(spark, galvan_path, SEGMENT_SCHEMA)
-    catalog = write_parquet(curves.build_curve_catalog(b, g), f"{out_dir}/curve_catalog")
-    params = write_parquet(curves.extract_curve_parameters(b, g), f"{out_dir}/curve_parameters")
+    catalog = curves.build_curve_catalog(b, g)
+    catalog.write.mode("errorifexists").parquet(f"{out_dir}/curve_catalog")
+    params = curves.extract_curve_parameters(b, g)
     lookup = write_parquet(curves.build_curve_lookup(params, catalog), f"{out_dir}/curve_lookup")
     return CurveTables(catalog, params, lookup)
 
@@ -114,7 +116,7 @@ def build_curve_tables_job(spark: SparkSession, briscoe_path: str, galvan_path:
 def export_curve_tables_csv(catalog: DataFrame, lookup: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write catalog (indexed by id) and lookup as headed CSV with ``NA`` for nulls."""
     cat_path, look_path = f"{out_dir}/curve_catalog_csv", f"{out_dir}/curve_lookup_csv"
-    csv_export(curves.catalog_table(catalog), cat_path, index_by=["id"])
+    csv_export(curves.catalog_table(catalog), cat_path, index_from="id")
     csv_export(lookup, look_path, index_by=["id", "tc_name", *curves.PARAMETERS])
     return cat_path, look_path
 
@@ -149,7 +151,7 @@ def run_property_update(
     source = store if path_exists(spark, store) else inputs.properties
     props = spark.read.schema(PROPERTY_SCHEMA).parquet(source)
     raw = read_export(spark, inputs.inventory, INVENTORY_SCHEMA)
-    built = write_parquet(wells.build_wells(raw), f"{out_dir}/wells_numbered")
+    built = wells.build_wells(raw)
     tables = build_curve_tables_job(spark, inputs.briscoe, inputs.galvan, out_dir)
     placed = write_parquet(
         properties.place_wells(built, tables.catalog, props), f"{out_dir}/wells_placed"
@@ -173,9 +175,8 @@ def plan_wells_into_properties(
     """
     store = store or inputs.properties
     stored = run_property_update(spark, inputs, store, out_dir, hook=hook)
-    built = spark.read.parquet(f"{out_dir}/wells_numbered")
     placed = spark.read.parquet(f"{out_dir}/wells_placed")
-    before = wells.scenario_well_counts(built)
+    before = wells.scenario_well_counts(wells.well_rows(read_export(spark, inputs.inventory, INVENTORY_SCHEMA)))
     after = wells.scenario_well_counts(placed)
     report_counts(before, "wells per scenario before placing")
     report_counts(after, "wells per scenario after placing")

@@ -132,3 +132,27 @@ def changed_property_rows(before: DataFrame, after: DataFrame) -> DataFrame:
         "propnum", diff.cast("long").alias("n_changed"), F.col("_new_lease").alias("new_lease")
     )
     return out.filter(F.col("n_changed") > 0)
+
+
+def changed_slots(properties: DataFrame, placed: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
+    """The property rows the update changes, without building the whole updated table.
+
+    Only slots that receive a well can change, so the comparison joins the placed wells
+    to their slots and counts, per slot, the columns whose new value differs from the
+    stored one (null against a value differs, null against null does not).
+    """
+    mapping = dict(rules.mapping)
+    types = dict(properties.dtypes)
+    src = placed.select(
+        F.col("PROPNUM").alias("propnum"),
+        *[F.col(s).cast(types[t]).alias(f"_new_{t}") for t, s in mapping.items()],
+    )
+    joined = properties.join(src, "propnum")
+    new_values = {t: F.col(f"_new_{t}") for t in mapping}
+    new_values[rules.case_column] = F.lit(rules.case_name)
+    diff = sum(
+        (F.when(~F.col(t).eqNullSafe(v), 1).otherwise(0) for t, v in new_values.items()),
+        F.lit(0),
+    )
+    out = joined.select("propnum", diff.cast("long").alias("n_changed"), F.col("_new_lease").alias("new_lease"))
+    return out.filter(F.col("n_changed") > 0)

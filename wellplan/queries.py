@@ -356,9 +356,7 @@ def update_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_property_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    before = read_properties(spark, tables_dir)
-    after = properties.update_properties(before, _placed(spark, tables_dir))
-    return properties.changed_property_rows(before, after)
+    return properties.changed_slots(read_properties(spark, tables_dir), _placed(spark, tables_dir))
 
 
 def plan_wells_into_properties(spark: SparkSession, tables_dir: str) -> DataFrame:

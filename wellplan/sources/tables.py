@@ -88,9 +88,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as one large row group scans in a single task; everything up to the
+    first shuffle would then run on one core.  A scan of many files already has enough
+    splits and is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read one stored table with its declared schema, split in parallel by file blocks."""
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
 
 
 def read_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
