@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellplan.plans.wells import branch_count, clean_inventory
+from wellplan.runtime import path_exists
 from wellplan.sources.tables import INVENTORY_SCHEMA
 
 
@@ -25,7 +26,9 @@ def scenario_well_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The totals written by the newest committed micro-batch."""
+    """The totals written by the newest committed micro-batch (none before the first)."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "scenario string, wells long")
     written = spark.read.parquet(sink)
     newest = written.agg(F.max("epoch").alias("epoch"))
     # One-row table of the newest epoch: a bounded broadcast.
