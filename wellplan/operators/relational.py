@@ -35,6 +35,9 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_broadcas
 
 def first_per_key(right: DataFrame, on: Sequence[str], values: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key of ``on``: the ``values`` of the row first in ``order_by`` order."""
+    if list(values) == list(order_by) and len(values) == 1:
+        # The value is its own order: a plain minimum, hash-aggregated map-side.
+        return right.groupBy(*on).agg(F.min(values[0]).alias(values[0]))
     order = F.struct(*[F.col(c) for c in order_by])
     picked = F.min_by(F.struct(*[F.col(v) for v in values]), order)
     return right.groupBy(*on).agg(picked.alias("_wp_first")).select(*on, "_wp_first.*")

@@ -45,7 +45,11 @@ class Inputs:
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export with its declared types and job column names."""
-    return normalize_columns(spread(spark.read.schema(schema).parquet(path)), csv_names=True)
+    df = spark.read.schema(schema).parquet(path)
+    if schema is INVENTORY_SCHEMA:
+        # Every inventory cell is cleaned before the first shuffle.
+        df = spread(df)
+    return normalize_columns(df, csv_names=True)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -60,6 +64,20 @@ def report_counts(counts: DataFrame, label: str) -> DataFrame:
     return counts
 
 
+def compare_counts(before: DataFrame, after: DataFrame) -> list:
+    """Report well counts per scenario before and after placing, in one small job, and
+    stop if they differ."""
+    joined = before.withColumnRenamed("wells", "before").join(
+        after.withColumnRenamed("wells", "after"), "scenario", "full"
+    )
+    rows = joined.orderBy("scenario").collect()
+    log.info("wells per scenario before/after placing: %s", [(r.scenario, r.before, r.after) for r in rows])
+    changed = [r.scenario for r in rows if r.before != r.after]
+    if changed:
+        raise RuntimeError(f"well counts per scenario changed while placing wells: {changed[:10]}")
+    return rows
+
+
 # ---------------------------------------------------------------- inventory
 
 
@@ -178,10 +196,7 @@ def plan_wells_into_properties(
     placed = spark.read.parquet(f"{out_dir}/wells_placed")
     before = wells.scenario_well_counts(wells.well_rows(read_export(spark, inputs.inventory, INVENTORY_SCHEMA)))
     after = wells.scenario_well_counts(placed)
-    report_counts(before, "wells per scenario before placing")
-    report_counts(after, "wells per scenario after placing")
-    if before.exceptAll(after).limit(1).count() or after.exceptAll(before).limit(1).count():
-        raise RuntimeError("well counts per scenario changed while placing wells")
+    compare_counts(before, after)
     catalog = spark.read.parquet(f"{out_dir}/curve_catalog")
     lookup = spark.read.parquet(f"{out_dir}/curve_lookup")
     export_curve_tables_csv(catalog, lookup, out_dir)

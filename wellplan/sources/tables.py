@@ -103,11 +103,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read one stored table with its declared schema, split in parallel by file blocks."""
-    return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
 def read_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, INVENTORY, INVENTORY_SCHEMA)
+    """The inventory export; spread, because every cell is cleaned before the first shuffle."""
+    return spread(read_table(spark, tables_dir, INVENTORY, INVENTORY_SCHEMA))
 
 
 def read_segments(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
