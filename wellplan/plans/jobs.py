@@ -149,6 +149,18 @@ def export_properties_csv(props: DataFrame, path: str) -> DataFrame:
     return back.withColumn("idx", F.col("idx").cast("long"))
 
 
+def export_wells_csv(placed: DataFrame, path: str) -> DataFrame:
+    """Write the placed-well table as headed CSV, indexed by naming order, and read it
+    back as text.
+
+    ``placed`` must carry the wells' global number ``n``; it becomes the index, so no
+    second numbering pass is needed.
+    """
+    csv_export(placed.select(*properties.PLACED_COLUMNS, "n"), path, numbered="n")
+    back = read_back_text(placed.sparkSession, path, ["idx", *properties.PLACED_COLUMNS])
+    return back.withColumn("idx", F.col("idx").cast("long"))
+
+
 def run_property_update(
     spark: SparkSession,
     inputs: Inputs,
@@ -200,6 +212,6 @@ def plan_wells_into_properties(
     catalog = spark.read.parquet(f"{out_dir}/curve_catalog")
     lookup = spark.read.parquet(f"{out_dir}/curve_lookup")
     export_curve_tables_csv(catalog, lookup, out_dir)
-    csv_export(placed.select(*properties.PLACED_COLUMNS, "n"), f"{out_dir}/wells_csv", numbered="n")
+    export_wells_csv(placed, f"{out_dir}/wells_csv")
     csv_export(stored, f"{out_dir}/properties_csv", index_by=["propnum"])
     return stored

@@ -353,6 +353,12 @@ LATE_INVENTORY_EDITS_SQL = """WITH e AS (
 )
 SELECT row_num, edited_at, epoch_us(prior) - epoch_us(edited_at) AS lag_us FROM e WHERE prior > edited_at"""
 
+SPACING_NAME_MISMATCHES_SQL = """SELECT * FROM (
+  SELECT row_num, scenario, spacing_name, stick_map,
+    TRY_CAST(NULLIF(regexp_extract(spacing_name, '([0-9]+)[^0-9]*$', 1), '') AS BIGINT) AS name_spacing
+  FROM well_inventory
+) WHERE stick_map <> name_spacing"""
+
 QUARANTINE_INCOMPLETE_INVENTORY_SQL = (
     "SELECT row_num, scenario, scenario_uid, list_filter(["
     + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in INVENTORY_COLUMNS)
@@ -586,6 +592,28 @@ WELLS_NULL_COUNTS_SQL = f"WITH {PLACED_CTES},\npw AS (SELECT {PLACED_SELECT} FRO
 
 UPDATE_PROPERTIES_SQL = f"WITH {PLACED_CTES} SELECT * FROM updated"
 
+SLOT_REUSE_REPORT_SQL = f"""WITH {PLACED_CTES}
+SELECT w.scenario, count(*) AS wells,
+  count(*) FILTER (WHERE p.corp10 = 'UPSIDE') AS reused,
+  count(*) FILTER (WHERE p.corp10 = 'UPSIDE' AND p.lease IS DISTINCT FROM w.lease) AS overwritten
+FROM placed w JOIN property_master p ON p.propnum = w.PROPNUM
+GROUP BY w.scenario"""
+
+_PLACED_DOUBLES = ("eff_lat_num", "spacing_num", "intan_cmpl", "wtr_loe", "woe", "loe", "intan_drl")
+
+
+def _placed_text(expr: str) -> str:
+    name = expr.split(" AS ")[-1].strip()
+    source = expr.split(" AS ")[0].strip()
+    if source in _PLACED_DOUBLES:
+        return f"coalesce(regexp_replace(CAST({source} AS VARCHAR), '\\.0$', ''), 'NA') AS {name}"
+    return f"coalesce(CAST({source} AS VARCHAR), 'NA') AS {name}"
+
+
+EXPORT_WELLS_CSV_SQL = f"""WITH {PLACED_CTES}
+SELECT n AS idx, {', '.join(_placed_text(c) for c in PLACED_SELECT.split(','))}
+FROM placed"""
+
 PLAN_WELLS_INTO_PROPERTIES_SQL = UPDATE_PROPERTIES_SQL
 
 RERUN_PROPERTY_UPDATE_SQL = UPDATE_PROPERTIES_SQL

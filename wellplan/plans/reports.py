@@ -30,7 +30,7 @@ from wellplan.operators.cleaning import (
 )
 from wellplan.operators.numbering import global_row_number, group_row_number, running_max_before
 from wellplan.plans.curves import PARAMETERS
-from wellplan.plans.rules import WELL_RULES, WellRules
+from wellplan.plans.rules import PROPERTY_RULES, WELL_RULES, PropertyRules, WellRules
 from wellplan.plans.wells import branch_count, clean_inventory, tag_sour_gas
 from wellplan.runtime import bounded_broadcast
 
@@ -70,6 +70,22 @@ def late_inventory_edits(raw: DataFrame) -> DataFrame:
     return late.select("row_num", "edited_at", lag.cast("long").alias("lag_us"))
 
 
+def spacing_name_mismatches(raw: DataFrame) -> DataFrame:
+    """Rows whose spacing column disagrees with the spacing written in their spacing name.
+
+    A well's curve key takes its spacing from ``stick_map``; where the zone-and-spacing
+    name (``LOWER 625``) states another number, the key may point at the wrong curve.
+    ``name_spacing`` is the last run of digits in the name.  Rows missing either value
+    are not compared.  One narrow pass over the export, no shuffle.
+    """
+    digits = F.regexp_extract(F.col("spacing_name"), r"([0-9]+)[^0-9]*$", 1)
+    name_spacing = F.when(digits != "", digits.try_cast("long"))
+    rows = raw.select(
+        "row_num", "scenario", "spacing_name", "stick_map", name_spacing.alias("name_spacing")
+    )
+    return rows.filter(F.col("stick_map") != F.col("name_spacing"))
+
+
 def quarantine(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rows with a missing value, with the names of their missing columns."""
     return df.filter(~complete_condition(df)).select(*keep, null_columns(df).alias("null_columns"))
@@ -258,6 +274,31 @@ def property_month_ends(properties: DataFrame) -> DataFrame:
     )
 
 
+def slot_reuse_report(properties: DataFrame, placed: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
+    """Per scenario of the placed wells: how many slots an earlier run had already filled.
+
+    ``reused`` counts wells whose slot already carried the planned-well case before the
+    update; ``overwritten`` those of them whose stored well name differs from the new
+    one, i.e. slots where a rerun replaces another well.  Only slots are read (the flag
+    filter reaches the Parquet scan); the join on the unique key is a plain shuffle
+    join, and the per-scenario counts are partial aggregates, so a scenario holding
+    most wells is summed map-side.
+    """
+    stored = properties.filter(F.col("corp_ryder") == rules.slot_flag).select(
+        F.col("propnum").alias("PROPNUM"),
+        F.col(rules.case_column).alias("_case"),
+        F.col("lease").alias("_stored_lease"),
+    )
+    joined = placed.select("PROPNUM", "scenario", "lease").join(stored, "PROPNUM")
+    earlier = F.coalesce(F.col("_case") == F.lit(rules.case_name), F.lit(False))
+    replaced = earlier & ~F.col("_stored_lease").eqNullSafe(F.col("lease"))
+    return joined.groupBy("scenario").agg(
+        F.count(F.lit(1)).alias("wells"),
+        F.count_if(earlier).alias("reused"),
+        F.count_if(replaced).alias("overwritten"),
+    )
+
+
 def property_point_lookup(properties: DataFrame, key: str | None = None, slot_flag: str = "RM") -> DataFrame:
     """The key fields of one property, by its exact key (default: the first slot's key)."""
     cols = ["propnum", "lease", "intan_cmpl", "intan_drl"]

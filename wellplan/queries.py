@@ -132,6 +132,10 @@ def scenario_inventory_profile(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.scenario_inventory_profile(raw, wells.well_rows(raw))
 
 
+def spacing_name_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.spacing_name_mismatches(read_inventory(spark, tables_dir))
+
+
 def sour_gas_branch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sour_gas_branch_counts(read_inventory(spark, tables_dir))
 
@@ -351,6 +355,16 @@ def wells_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_counts(properties.placed_table(_placed(spark, tables_dir)))
 
 
+def export_wells_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The placed-well table written as CSV to scratch storage and read back as text."""
+    out = scratch_path(spark, "wells-csv")
+    return jobs.export_wells_csv(_placed(spark, tables_dir), out)
+
+
+def slot_reuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.slot_reuse_report(read_properties(spark, tables_dir), _placed(spark, tables_dir))
+
+
 def update_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.update_properties(read_properties(spark, tables_dir), _placed(spark, tables_dir))
 
