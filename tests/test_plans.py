@@ -45,3 +45,20 @@ def test_catalog_lookup_join_never_uses_python(spark, sf001):
     b, g = queries._exports(spark, sf001)
     lookup = curves.build_curve_lookup(curves.extract_curve_parameters(b, g), curves.build_curve_catalog(b, g))
     assert "EvalPython" not in plan(lookup)
+
+
+def test_lookup_side_beyond_its_bound_is_not_broadcast(spark):
+    from wellplan.operators.relational import lookup_first
+
+    left = spark.range(100).selectExpr("CAST(id % 7 AS STRING) AS k", "id")
+    right = spark.range(50).selectExpr("CAST(id % 7 AS STRING) AS k", "id AS v")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = lookup_first(left, right, ["k"], ["v"], ["v"], max_broadcast_rows=7)
+        large = lookup_first(left, right, ["k"], ["v"], ["v"], max_broadcast_rows=6)
+        assert "BroadcastHashJoin" in plan(small)
+        assert "BroadcastHashJoin" not in plan(large) and "SortMergeJoin" in plan(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -124,8 +124,8 @@ def build_curve_tables_job(spark: SparkSession, briscoe_path: str, galvan_path:
     """Both segment exports to the written curve catalog and curve lookup."""
     b = read_export(spark, briscoe_path, SEGMENT_SCHEMA)
     g = read_export(spark, galvan_path, SEGMENT_SCHEMA)
-    catalog = curves.build_curve_catalog(b, g)
-    catalog.write.mode("errorifexists").parquet(f"{out_dir}/curve_catalog")
+    # Later steps read the written catalog, so its numbering runs once per job.
+    catalog = write_parquet(curves.build_curve_catalog(b, g), f"{out_dir}/curve_catalog")
     params = curves.extract_curve_parameters(b, g)
     lookup = write_parquet(curves.build_curve_lookup(params, catalog), f"{out_dir}/curve_lookup")
     return CurveTables(catalog, params, lookup)
