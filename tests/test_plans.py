@@ -3,6 +3,8 @@ hot path, pushed filters, pruned columns, partial per-curve limits and bounded b
 
 from __future__ import annotations
 
+import pytest
+
 from wellplan import queries
 from wellplan.plans import curves, wells
 from wellplan.plans.reports import property_point_lookup
@@ -62,3 +64,74 @@ def test_lookup_side_beyond_its_bound_is_not_broadcast(spark):
         assert sorted(small.collect()) == sorted(large.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+# Nodes that pass rows through unchanged in number.
+_PASS_THROUGH = {"WholeStageCodegen", "InputAdapter", "Project", "Filter", "ColumnarToRow", "Sort", "AQEShuffleRead", "ShuffleQueryStage"}
+# Nodes whose output is bounded by the number of groups or by a fixed limit.
+_BOUNDED = {"HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit", "LocalLimit", "CollectLimit"}
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _physical_nodes(node):
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _physical_nodes(node.executedPlan())
+        return
+    yield node
+    for child in _children(node):
+        yield from _physical_nodes(child)
+
+
+def _first_real_child(node):
+    child = _children(node)[0]
+    while child.nodeName().split(" ")[0].split("(")[0] in _PASS_THROUGH:
+        child = _children(child)[0]
+    return child
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "name_wells",
+        "number_wells_within_scenario",
+        "late_inventory_edits",
+        "distinct_labels_first_seen",
+        "load_curve_segments",
+        "first_free_slots",
+        "build_curve_catalog",
+        "update_properties",
+        "number_properties_by_key",
+    ],
+)
+def test_no_full_table_moves_to_one_partition(spark, sf001, name):
+    feeders = _single_partition_feeders(getattr(queries, name)(spark, sf001))
+    assert all(f in _BOUNDED for f in feeders), f"{name}: {feeders} feed one partition"
+
+
+def _single_partition_feeders(df) -> list[str]:
+    """Names of the nodes right below each exchange into a single partition."""
+    root = df._jdf.queryExecution().executedPlan()
+    singles = [
+        n for n in _physical_nodes(root)
+        if n.nodeName() == "Exchange" and "SinglePartition" in n.simpleString(100)
+    ]
+    return [_first_real_child(e).nodeName() for e in singles]
+
+
+def test_numbering_moves_only_partition_counts_to_one_partition(spark, sf001):
+    feeders = _single_partition_feeders(queries.name_wells(spark, sf001))
+    assert feeders and all(f in _BOUNDED for f in feeders)
+
+
+def test_a_plain_window_over_the_table_is_caught(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    naive = read_inventory(spark, sf001).withColumn("n", F.row_number().over(Window.orderBy("row_num")))
+    feeders = _single_partition_feeders(naive)
+    assert feeders and not all(f in _BOUNDED for f in feeders)
