@@ -474,6 +474,13 @@ LOOKUP_NULL_COUNTS_SQL = f"WITH {CURVE_CTES}\n" + "\nUNION ALL\n".join(
     for c in ["lease", *[x.strip() for x in PARAMETER_LIST.split(",")]]
 )
 
+CURVE_PARAMETER_RANGES_SQL = f"WITH {CURVE_CTES}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS parameter, count(*) AS curves, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {c} < 0) AS negatives, min({c}) AS min, max({c}) AS max, avg({c}) AS mean
+FROM params"""
+    for c in [p.strip() for p in PARAMETER_LIST.split(",")]
+)
+
 LABEL_TOKENS_SQL = f"""WITH {CURVE_CTES},
 labels AS (
   SELECT DISTINCT 'BRISCOE' AS export, lease FROM bc

@@ -255,6 +255,42 @@ def curves_used_by_wells(catalog: DataFrame, wells: DataFrame) -> DataFrame:
     return catalog.join(keys, "tc_name", "left_semi").select("id", "lease", "tc_name", "TEAM")
 
 
+def curve_parameter_ranges(parameters: DataFrame) -> DataFrame:
+    """Per decline or yield parameter of the pivoted curves: curves, nulls, negative
+    values, minimum, maximum and mean, to catch unit and layout errors in an export
+    before the lookup is loaded.
+
+    One aggregate over all curves (partial per task, so only one small row per task
+    moves), turned into one row per parameter.
+    """
+    aggs = []
+    for i, c in enumerate(PARAMETERS):
+        v = F.col(c)
+        aggs += [
+            F.count_if(v.isNull()).alias(f"nulls{i}"),
+            F.count_if(v < 0).alias(f"neg{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+            F.avg(v).alias(f"mean{i}"),
+        ]
+    wide = parameters.agg(F.count(F.lit(1)).alias("curves"), *aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("parameter"),
+                F.col("curves").alias("curves"),
+                F.col(f"nulls{i}").alias("nulls"),
+                F.col(f"neg{i}").alias("negatives"),
+                F.col(f"min{i}").alias("min"),
+                F.col(f"max{i}").alias("max"),
+                F.col(f"mean{i}").alias("mean"),
+            )
+            for i, c in enumerate(PARAMETERS)
+        ]
+    )
+    return wide.select(F.inline(rows))
+
+
 def lookup_null_counts(parameters: DataFrame) -> DataFrame:
     return null_counts(parameters, ["lease", *PARAMETERS])
 

@@ -315,6 +315,10 @@ def lookup_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lookup_null_counts(_parameters(spark, tables_dir))
 
 
+def curve_parameter_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.curve_parameter_ranges(_parameters(spark, tables_dir))
+
+
 def curves_used_by_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.curves_used_by_wells(_catalog(spark, tables_dir), _recoded_rows(spark, tables_dir))
 
