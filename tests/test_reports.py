@@ -62,3 +62,37 @@ def test_wells_csv_round_trip_in_naming_order(spark, scratch_dir):
         assert r.id == (w.id if w.id is not None else "NA")
         assert r.eff_lat == ("NA" if w.eff_lat is None else f"{w.eff_lat:g}")
         assert r.loe == f"{w.loe:g}"
+
+
+def test_curve_key_near_misses_counts_neighbours_per_part(spark):
+    from wellplan.functions.text import compose_key
+    from wellplan.plans.curves import KEY_PARTS
+
+    schema = "tc_region string, tc_sub string, zone string, h2s string, cc_dec string, eff_lat string, spacing string"
+    catalog = spark.createDataFrame(
+        [
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "7500", "625"),
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "10000", "625"),
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "5000", "625"),
+            ("B", "B10", "UEF", "NOH2S", "AREAB_UEF", "7500", "625"),
+            ("K", "K30", None, "NOH2S", "AREAK", "7500", "900"),
+        ],
+        schema,
+    ).withColumn("tc_name", compose_key(KEY_PARTS))
+    wells = spark.createDataFrame(
+        [
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "7,500", "625"),
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "7,500", "625"),
+            ("B", "B10", "LEF", "NOH2S", "AREAB_LEF", "7500", "625"),
+            ("K", "K30", None, "NOH2S", "AREAK", "7500", "625"),
+        ],
+        schema,
+    ).withColumn("tc_name", compose_key(KEY_PARTS))
+    result = reports.curve_key_near_misses(wells, catalog)
+    got = sorted((r.tc_name, r.wells, r.part, r.catalog_keys, r.example_key) for r in result.collect())
+    assert got == [
+        ("B_B10_LEF_NOH2S_AREAB_LEF_7,500_625", 2, "eff_lat", 3, "B_B10_LEF_NOH2S_AREAB_LEF_10000_625"),
+        ("K_K30_NA_NOH2S_AREAK_7500_625", 1, "spacing", 1, "K_K30_NA_NOH2S_AREAK_7500_900"),
+    ]
+    text = result._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in text and "Cartesian" not in text

@@ -564,6 +564,25 @@ SELECT tc_name, count(*) AS wells, count(DISTINCT scenario) AS scenarios FROM re
 WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.tc_name = w.tc_name)
 GROUP BY tc_name"""
 
+_KEY_PARTS = ["tc_region", "tc_sub", "zone", "h2s", "cc_dec", "eff_lat", "spacing"]
+_PARTS_AS_TEXT = ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'NA') AS p{i}" for i, c in enumerate(_KEY_PARTS, 1))
+_PART_NAMES = ", ".join(f"m.p{i}" for i in range(1, 8))
+
+CURVE_KEY_NEAR_MISSES_SQL = f"""WITH {WELL_CTES},
+{CURVE_CTES},
+wk AS (
+  SELECT tc_name, {_PARTS_AS_TEXT}, count(*) AS wells FROM recoded w
+  WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.tc_name = w.tc_name)
+  GROUP BY ALL
+),
+ck AS (SELECT DISTINCT tc_name, {_PARTS_AS_TEXT} FROM catalog)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT m.tc_name, m.wells, '{part}' AS part, count(*) AS catalog_keys, min(c.tc_name) AS example_key
+FROM wk m JOIN ck c ON {' AND '.join(f'c.p{k} = m.p{k}' for k in range(1, 8) if k != i)}
+GROUP BY m.tc_name, m.wells, {_PART_NAMES}"""
+    for i, part in enumerate(_KEY_PARTS, 1)
+)
+
 SCENARIO_CURVE_COVERAGE_SQL = f"""WITH {WELL_CTES},
 {CURVE_CTES},
 m AS (

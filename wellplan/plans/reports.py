@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellplan.functions.dates import month_end
@@ -16,6 +16,7 @@ from wellplan.functions.text import (
     clean_text,
     dash_slash_to_space,
     matches,
+    na_text,
     replace_first_in_order,
     to_number,
     tokens,
@@ -29,7 +30,7 @@ from wellplan.operators.cleaning import (
     null_counts,
 )
 from wellplan.operators.numbering import global_row_number, group_row_number, running_max_before
-from wellplan.plans.curves import PARAMETERS
+from wellplan.plans.curves import KEY_PARTS, PARAMETERS
 from wellplan.plans.rules import PROPERTY_RULES, WELL_RULES, PropertyRules, WellRules
 from wellplan.plans.wells import branch_count, clean_inventory, tag_sour_gas
 from wellplan.runtime import bounded_broadcast
@@ -171,6 +172,52 @@ def wells_without_curve(matched: DataFrame) -> DataFrame:
     )
 
 
+def _key_with_one_part_masked() -> Column:
+    """For every curve-key part: the part's name and the key's parts as text (``NA`` for
+    a null) with that part replaced by ``*``.  Two keys share an entry exactly when they
+    agree in every other part."""
+    texts = [na_text(F.col(p)) for p in KEY_PARTS]
+    return F.array(
+        *[
+            F.struct(
+                F.lit(part).alias("part"),
+                F.array(*[F.lit("*") if j == i else t for j, t in enumerate(texts)]).alias("masked"),
+            )
+            for i, part in enumerate(KEY_PARTS)
+        ]
+    )
+
+
+def curve_key_near_misses(wells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Well curve keys without a catalog entry, with the catalog keys that differ from
+    them in exactly one of the seven parts: per part, how many there are and the
+    smallest.  Shows which part breaks a match (a spacing, a lateral written another
+    way, a zone).
+
+    Both sides are reduced to distinct keys first, and the catalog side to one row per
+    part and six-part remainder, so the join emits no pairs of keys and its small side
+    is bounded by seven times the number of catalog keys.
+    """
+    parts_as_text = [na_text(F.col(p)).alias(p) for p in KEY_PARTS]
+    keys = wells.select("tc_name", *parts_as_text).groupBy("tc_name", *KEY_PARTS).agg(
+        F.count(F.lit(1)).alias("wells")
+    )
+    missing = keys.join(catalog.select("tc_name").distinct(), "tc_name", "left_anti")
+    entries = catalog.select("tc_name", *parts_as_text).distinct()
+    neighbours = (
+        entries.select("tc_name", F.explode(_key_with_one_part_masked()).alias("m"))
+        .groupBy(F.col("m.part").alias("part"), F.col("m.masked").alias("masked"))
+        .agg(F.count(F.lit(1)).alias("catalog_keys"), F.min("tc_name").alias("example_key"))
+    )
+    probes = missing.select("tc_name", "wells", F.explode(_key_with_one_part_masked()).alias("m")).select(
+        "tc_name", "wells", "m.part", "m.masked"
+    )
+    found = probes.join(bounded_broadcast(neighbours), ["part", "masked"])
+    return found.select(
+        "tc_name", F.col("wells").cast("long"), "part", F.col("catalog_keys").cast("long"), "example_key"
+    )
+
+
 def scenario_curve_coverage(matched: DataFrame) -> DataFrame:
     cov = matched.groupBy("scenario").agg(
         F.count(F.lit(1)).alias("wells"), F.count("id").alias("matched")

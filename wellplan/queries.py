@@ -336,6 +336,10 @@ def wells_without_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wells_without_curve(properties.match_wells_to_curves(rows, _catalog(spark, tables_dir)))
 
 
+def curve_key_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.curve_key_near_misses(_recoded_rows(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def scenario_curve_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _recoded_rows(spark, tables_dir).select("scenario", "tc_name")
     return reports.scenario_curve_coverage(properties.match_wells_to_curves(rows, _catalog(spark, tables_dir)))
