@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests import golden
 from wellplan import queries
-from wellplan.plans import curves, wells
+from wellplan.plans import curves, properties, wells
 from wellplan.plans.reports import property_point_lookup
 from wellplan.sources.tables import read_inventory, read_properties
 
@@ -66,6 +67,35 @@ def test_lookup_side_beyond_its_bound_is_not_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_broadcast_bound_counts_bytes(spark):
+    from wellplan.runtime import fits_in_broadcast
+
+    # 10 rows of 1000 bytes of text and one 8-byte number each: 10080 bytes.
+    df = spark.range(10).selectExpr("id", "repeat('x', 1000) AS t")
+    assert fits_in_broadcast(df, max_rows=10, max_bytes=10_080)
+    assert not fits_in_broadcast(df, max_rows=10, max_bytes=10_079)
+    assert not fits_in_broadcast(df, max_rows=9, max_bytes=1 << 30)
+    nulls = spark.range(3).selectExpr("id", "CAST(NULL AS STRING) AS t", "array(id) AS a")
+    assert fits_in_broadcast(nulls, max_rows=3, max_bytes=3 * (8 + 0 + 3))
+
+
+def test_update_streams_the_property_table_when_wells_are_few(spark, sf001):
+    text = plan(queries.update_properties(spark, sf001))
+    assert "BroadcastHashJoin [propnum" in text and "LeftOuter, BuildRight" in text
+    assert "SortMergeJoin" not in text
+
+
+def test_update_with_too_few_slots_is_an_error(spark):
+    built = wells.build_wells(golden.inventory(spark))
+    catalog = curves.build_curve_catalog(golden.briscoe(spark), golden.galvan(spark))
+    props = golden.properties(spark, count=4, kept=())
+    placed = properties.place_wells(built, catalog, props)
+    with pytest.raises(Exception, match="fewer free property slots"):
+        properties.update_properties(props, placed).collect()
+    with pytest.raises(Exception, match="fewer free property slots"):
+        properties.changed_slots(props, placed).collect()
+
+
 # Nodes that pass rows through unchanged in number.
 _PASS_THROUGH = {"WholeStageCodegen", "InputAdapter", "Project", "Filter", "ColumnarToRow", "Sort", "AQEShuffleRead", "ShuffleQueryStage"}
 # Nodes whose output is bounded by the number of groups or by a fixed limit.

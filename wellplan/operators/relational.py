@@ -92,12 +92,16 @@ def update_from(
     source_key: str,
     mapping: Mapping[str, str],
     constants: Mapping[str, object] | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Overwrite ``target`` columns from the matching ``source`` row.
 
     ``mapping`` maps target column to source column.  On a matched row every mapped
     column takes the source value, a null included; ``constants`` are set on matched rows.
     Unmatched rows keep all their values.  ``source_key`` must be unique.
+
+    The updates are usually far fewer than the target rows: when they are proven small
+    they are broadcast and the target is streamed through without a shuffle.
     """
     constants = dict(constants or {})
     src_cols = list(dict.fromkeys(mapping.values()))
@@ -106,6 +110,7 @@ def update_from(
         F.lit(True).alias("_wp_hit"),
         *[F.col(c).alias(f"_wp_s_{i}") for i, c in enumerate(src_cols)],
     )
+    aliased = bounded_broadcast(aliased, max_broadcast_rows)
     index = {c: f"_wp_s_{i}" for i, c in enumerate(src_cols)}
     joined = target.join(aliased, target[target_key] == aliased["_wp_key"], "left")
     hit = F.coalesce(F.col("_wp_hit"), F.lit(False))

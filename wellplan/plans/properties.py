@@ -16,6 +16,7 @@ from wellplan.operators.numbering import first_n, global_row_number
 from wellplan.operators.relational import lookup_first, update_from
 from wellplan.plans.rules import PROPERTY_RULES, PropertyRules
 from wellplan.plans.wells import WELL_COLUMNS
+from wellplan.runtime import bounded_broadcast
 
 PLACED_COLUMNS = [
     "scenario", "scenario_uid", "tc_name", "reservoir", "zone", "tc_region", "tc_sub", "h2s",
@@ -52,7 +53,10 @@ def numbered_slots(properties: DataFrame, rules: PropertyRules = PROPERTY_RULES)
     numbered = global_row_number(slots, ["propnum"], out="n", repeats="_wp_copies")
     ok = F.col("propnum").isNotNull() & (F.col("_wp_copies") == 1)
     message = F.concat(F.lit("slot key is missing or repeated: "), F.coalesce(F.col("propnum"), F.lit("null")))
-    return numbered.filter(F.assert_true(ok, message).isNull()).select("n", F.col("propnum").alias("PROPNUM"))
+    # The check is part of the key itself, so no filter the optimizer infers from a later
+    # join on the key can drop a bad row before it is checked.
+    key = F.when(ok, F.col("propnum")).otherwise(F.raise_error(message))
+    return numbered.select("n", key.alias("PROPNUM"))
 
 
 def first_free_slots(properties: DataFrame, n: int = 1000, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
@@ -68,9 +72,11 @@ def allocate_slots(matched: DataFrame, properties: DataFrame, rules: PropertyRul
     slots = numbered_slots(properties, rules)
     joined = matched.join(slots, "n", "left")
     message = F.concat(F.lit("fewer free property slots than wells; no slot for well "), F.col("lease"))
-    checked = joined.filter(F.assert_true(F.col("PROPNUM").isNotNull(), message).isNull())
-    return checked.withColumns(
+    # A well without a slot fails while its slot key is computed; a null-key filter that
+    # a later join on the key adds cannot turn this left join into an inner one.
+    return joined.withColumns(
         {
+            "PROPNUM": F.coalesce(F.col("PROPNUM"), F.raise_error(message)),
             "id": F.col("id").cast("string"),
             "eff_lat": to_number("eff_lat"),
             "spacing": to_number("spacing"),
@@ -147,7 +153,8 @@ def changed_slots(properties: DataFrame, placed: DataFrame, rules: PropertyRules
         F.col("PROPNUM").alias("propnum"),
         *[F.col(s).cast(types[t]).alias(f"_new_{t}") for t, s in mapping.items()],
     )
-    joined = properties.join(src, "propnum")
+    # The placed wells are broadcast when proven small, so the property table is not shuffled.
+    joined = properties.join(bounded_broadcast(src), "propnum")
     new_values = {t: F.col(f"_new_{t}") for t in mapping}
     new_values[rules.case_column] = F.lit(rules.case_name)
     diff = sum(

@@ -13,13 +13,16 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Largest number of rows a lookup side may have to be broadcast to every executor.
+# Largest lookup side that is broadcast to every executor: a row bound and a byte bound
+# on the data (text counted by its bytes, other values by their fixed width).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,13 +68,56 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
+def _value_bytes(field: T.StructField) -> Column:
+    """Bytes of one value: text and binary by length, nested values by their JSON text,
+    everything else by the fixed width of its type."""
+    c = F.col(f"`{field.name}`")
+    t = field.dataType
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        size = F.octet_length(c)
+    elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        size = F.octet_length(F.to_json(c))
+    elif isinstance(t, (T.ByteType, T.BooleanType)):
+        size = F.lit(1)
+    elif isinstance(t, T.ShortType):
+        size = F.lit(2)
+    elif isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        size = F.lit(4)
+    elif isinstance(t, T.DecimalType):
+        size = F.lit(16 if t.precision > 18 else 8)
+    else:
+        size = F.lit(8)
+    return F.coalesce(size.cast("long"), F.lit(0))
+
+
+def fits_in_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
+
+    One job over at most ``max_rows + 1`` rows: a larger side stops it early.
+    """
+    if max_rows <= 0 or max_bytes <= 0:
+        return False
+    width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
+    head = df.limit(max_rows + 1).select(width.alias("_wp_bytes"))
+    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum("_wp_bytes"), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven to fit (see :func:`fits_in_broadcast`).
 
     A side that is larger is returned unmarked, so the planner shuffles it and adaptive
     execution splits skewed partitions instead.
     """
-    if max_rows > 0 and row_count_at_most(df, max_rows):
+    if fits_in_broadcast(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df
 
