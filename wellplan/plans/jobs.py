@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wellplan.operators.cleaning import drop_incomplete, normalize_columns, split_incomplete
@@ -58,24 +58,39 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def report_counts(counts: DataFrame, label: str) -> DataFrame:
-    """Log the per-scenario well counts and return them (a small table)."""
-    rows = counts.orderBy("scenario").collect()
-    log.info("%s: %d scenarios, %d wells", label, len(rows), sum(r["wells"] for r in rows))
+    """Log how many scenarios and wells ``counts`` holds (one aggregate row reaches the
+    driver) and return the per-scenario table, which the job writes."""
+    total = counts.agg(F.count(F.lit(1)).alias("scenarios"), F.sum("wells").alias("wells")).first()
+    log.info("%s: %d scenarios, %d wells", label, total["scenarios"], total["wells"] or 0)
     return counts
 
 
-def compare_counts(before: DataFrame, after: DataFrame) -> list:
-    """Report well counts per scenario before and after placing, in one small job, and
-    stop if they differ."""
+def compare_counts(before: DataFrame, after: DataFrame, examples: int = 10) -> Row:
+    """Check that well counts per scenario are the same before and after placing.
+
+    One aggregate row (scenarios, wells before and after, scenarios that differ) reaches
+    the driver; when some differ, at most ``examples`` of them are fetched for the error.
+    """
     joined = before.withColumnRenamed("wells", "before").join(
         after.withColumnRenamed("wells", "after"), "scenario", "full"
     )
-    rows = joined.orderBy("scenario").collect()
-    log.info("wells per scenario before/after placing: %s", [(r.scenario, r.before, r.after) for r in rows])
-    changed = [r.scenario for r in rows if r.before != r.after]
-    if changed:
-        raise RuntimeError(f"well counts per scenario changed while placing wells: {changed[:10]}")
-    return rows
+    differs = ~F.col("before").eqNullSafe(F.col("after"))
+    total = joined.agg(
+        F.count(F.lit(1)).alias("scenarios"),
+        F.coalesce(F.sum("before"), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("after"), F.lit(0)).alias("after"),
+        F.count_if(differs).alias("changed"),
+    ).first()
+    log.info(
+        "wells before/after placing: %d/%d over %d scenarios", total["before"], total["after"], total["scenarios"]
+    )
+    if total["changed"]:
+        shown = joined.filter(differs).orderBy("scenario").limit(examples).collect()
+        raise RuntimeError(
+            f"well counts changed while placing wells in {total['changed']} scenarios, e.g. "
+            f"{[(r.scenario, r.before, r.after) for r in shown]}"
+        )
+    return total
 
 
 # ---------------------------------------------------------------- inventory
