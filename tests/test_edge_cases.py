@@ -156,12 +156,12 @@ def test_odd_tables_have_short_curves(spark, odd_dir):
 
 
 def test_count_check_passes_equal_counts_and_names_changed_scenarios(spark):
-    from wellplan.plans.jobs import compare_counts
+    from wellplan.plans.jobs import compare_counts, scenario_count_report
 
     before = spark.createDataFrame([("A", 3), ("B", 2), ("C", 1)], "scenario string, wells long")
     same = spark.createDataFrame([("C", 1), ("A", 3), ("B", 2)], "scenario string, wells long")
-    total = compare_counts(before, same)
+    total = compare_counts(scenario_count_report(before, same))
     assert (total.scenarios, total.before, total.after, total.changed) == (3, 6, 6, 0)
     moved = spark.createDataFrame([("A", 3), ("B", 1), ("D", 1)], "scenario string, wells long")
     with pytest.raises(RuntimeError, match=r"in 3 scenarios.*\('B', 2, 1\), \('C', 1, None\), \('D', None, 1\)"):
-        compare_counts(before, moved)
+        compare_counts(scenario_count_report(before, moved))

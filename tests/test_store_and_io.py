@@ -140,7 +140,10 @@ def test_whole_job_writes_every_output(spark, scratch_dir):
     stored = jobs.plan_wells_into_properties(spark, inputs, out, store=os.path.join(scratch_dir, "store"))
     assert stored.count() == 12
     for name in ("wells_placed", "curve_catalog", "curve_lookup", "curve_catalog_csv", "curve_lookup_csv",
-                 "wells_csv", "properties_csv"):
+                 "wells_csv", "properties_csv", "scenario_well_counts_placed"):
         assert os.path.exists(os.path.join(out, name, "_SUCCESS")), name
+    report = spark.read.parquet(os.path.join(out, "scenario_well_counts_placed")).collect()
+    assert report and all(r.before == r.after for r in report)
+    assert sum(r.after for r in report) == 8
     wells_csv = read_back_text(spark, os.path.join(out, "wells_csv"), ["idx", "scenario"]).collect()
     assert sorted(int(r.idx) for r in wells_csv) == list(range(1, 9))

@@ -65,30 +65,39 @@ def report_counts(counts: DataFrame, label: str) -> DataFrame:
     return counts
 
 
-def compare_counts(before: DataFrame, after: DataFrame, examples: int = 10) -> Row:
-    """Check that well counts per scenario are the same before and after placing.
+def scenario_count_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Well counts per scenario before and after placing, side by side (a missing side
+    is null)."""
+    return before.withColumnRenamed("wells", "before").join(
+        after.withColumnRenamed("wells", "after"), "scenario", "full"
+    ).select("scenario", "before", "after")
+
+
+def compare_counts(report: DataFrame, examples: int = 10, shown: int = 50) -> Row:
+    """Check that a :func:`scenario_count_report` has equal counts in every scenario.
 
-    One aggregate row (scenarios, wells before and after, scenarios that differ) reaches
-    the driver; when some differ, at most ``examples`` of them are fetched for the error.
+    The report itself stays a table (the job writes it).  The driver gets one aggregate
+    row (scenarios, wells before and after, scenarios that differ) and logs the first
+    ``shown`` scenarios; when some differ, at most ``examples`` of them name the error.
     """
-    joined = before.withColumnRenamed("wells", "before").join(
-        after.withColumnRenamed("wells", "after"), "scenario", "full"
-    )
     differs = ~F.col("before").eqNullSafe(F.col("after"))
-    total = joined.agg(
+    total = report.agg(
         F.count(F.lit(1)).alias("scenarios"),
         F.coalesce(F.sum("before"), F.lit(0)).alias("before"),
         F.coalesce(F.sum("after"), F.lit(0)).alias("after"),
         F.count_if(differs).alias("changed"),
     ).first()
+    first = report.orderBy("scenario").limit(shown).collect()
     log.info(
-        "wells before/after placing: %d/%d over %d scenarios", total["before"], total["after"], total["scenarios"]
+        "wells before/after placing: %d/%d over %d scenarios; first %d: %s",
+        total["before"], total["after"], total["scenarios"], len(first),
+        [(r.scenario, r.before, r.after) for r in first],
     )
     if total["changed"]:
-        shown = joined.filter(differs).orderBy("scenario").limit(examples).collect()
+        bad = report.filter(differs).orderBy("scenario").limit(examples).collect()
         raise RuntimeError(
             f"well counts changed while placing wells in {total['changed']} scenarios, e.g. "
-            f"{[(r.scenario, r.before, r.after) for r in shown]}"
+            f"{[(r.scenario, r.before, r.after) for r in bad]}"
         )
     return total
 
@@ -215,15 +224,16 @@ def plan_wells_into_properties(
     """The whole job: four inputs to an updated property table.
 
     Writes wells, catalog and lookup (Parquet and CSV), stages and replaces the property
-    table at ``store`` (default: the input table itself), exports it as CSV and checks
-    that well counts per scenario are the same before and after placing the wells.
+    table at ``store`` (default: the input table itself), exports it as CSV, and writes
+    well counts per scenario before and after placing the wells, stopping if they differ.
     """
     store = store or inputs.properties
     stored = run_property_update(spark, inputs, store, out_dir, hook=hook)
     placed = spark.read.parquet(f"{out_dir}/wells_placed")
     before = wells.scenario_well_counts(wells.well_rows(read_export(spark, inputs.inventory, INVENTORY_SCHEMA)))
     after = wells.scenario_well_counts(placed)
-    compare_counts(before, after)
+    report = write_parquet(scenario_count_report(before, after), f"{out_dir}/scenario_well_counts_placed")
+    compare_counts(report)
     catalog = spark.read.parquet(f"{out_dir}/curve_catalog")
     lookup = spark.read.parquet(f"{out_dir}/curve_lookup")
     export_curve_tables_csv(catalog, lookup, out_dir)
