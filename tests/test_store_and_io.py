@@ -147,3 +147,55 @@ def test_whole_job_writes_every_output(spark, scratch_dir):
     assert sum(r.after for r in report) == 8
     wells_csv = read_back_text(spark, os.path.join(out, "wells_csv"), ["idx", "scenario"]).collect()
     assert sorted(int(r.idx) for r in wells_csv) == list(range(1, 9))
+
+
+def _export_csv(df, path, headers=None):
+    """Write rows as one headed CSV file in row_num order, without the position column,
+    ``NA`` for nulls, under the given raw headers."""
+    out = df.orderBy("row_num").drop("row_num")
+    for name, header in (headers or {}).items():
+        out = out.withColumnRenamed(name, header)
+    out.coalesce(1).write.option("header", "true").option("nullValue", "NA").csv(path)
+    return path
+
+
+def test_whole_job_from_csv_exports_and_a_database(spark, scratch_dir):
+    inputs = _golden_inputs(spark, os.path.join(scratch_dir, "in"))
+    parquet_run = jobs.run_property_update(
+        spark, inputs, os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "o1")
+    )
+    expected = _rows(parquet_run)
+    exports = jobs.CsvExports(
+        inventory=_export_csv(
+            golden.inventory(spark),
+            os.path.join(scratch_dir, "inventory_csv"),
+            {"spacing_name": "Spacing Name", "tc_sub_region": "TC Sub-Region", "lower_upper": "Lower/Upper"},
+        ),
+        briscoe=_export_csv(golden.briscoe(spark), os.path.join(scratch_dir, "briscoe_csv"), {"q_start": "Q Start"}),
+        galvan=_export_csv(golden.galvan(spark), os.path.join(scratch_dir, "galvan_csv")),
+    )
+    options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    types = {**jobs.PROPERTY_DATE_TYPES, "propnum": "VARCHAR(32)"}
+    url = "jdbc:derby:memory:wellplan_job;create=true"
+    jdbc_replace(golden.properties(spark), url, "PROPERTIES", column_types=types, properties=options)
+    database = jobs.PropertyDatabase(url, "PROPERTIES", options=options, column_types=types)
+
+    out = os.path.join(scratch_dir, "from_exports")
+    stored = jobs.plan_wells_from_exports(spark, exports, database, out)
+    assert _rows(stored) == expected
+    assert _rows(jobs.read_property_database(spark, database)) == expected
+    assert _rows(spark.read.parquet(os.path.join(out, "properties_before"))) == _rows(golden.properties(spark))
+    for name in ("wells_placed", "curve_catalog", "curve_lookup", "curve_catalog_csv", "curve_lookup_csv",
+                 "wells_csv", "properties_csv", "scenario_well_counts_placed"):
+        assert os.path.exists(os.path.join(out, name, "_SUCCESS")), name
+
+
+def test_csv_export_lines_are_numbered_in_file_order(spark, scratch_dir):
+    from wellplan.sources.csv import read_export_csv
+    from wellplan.sources.tables import INVENTORY_SCHEMA
+
+    inventory = golden.inventory(spark)
+    path = _export_csv(inventory, os.path.join(scratch_dir, "inv"), {"scenario_uid": "Scenario UID"})
+    back = read_export_csv(spark, path, INVENTORY_SCHEMA)
+    assert back.schema == INVENTORY_SCHEMA
+    assert _rows(back.fillna("")) == _rows(inventory.fillna(""))

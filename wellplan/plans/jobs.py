@@ -8,7 +8,8 @@ the later stages used.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from wellplan.operators.cleaning import drop_incomplete, normalize_columns, split_incomplete
 from wellplan.plans import curves, properties, wells
 from wellplan.plans.reports import quarantine
-from wellplan.sources.csv import csv_export, read_back_text
+from wellplan.sources.csv import csv_export, read_back_text, read_export_csv
+from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
 from wellplan.sources.store import StepHook, recover_table, replace_table
 from wellplan.sources.tables import (
     INVENTORY_SCHEMA,
@@ -144,15 +146,20 @@ class CurveTables:
     lookup: DataFrame
 
 
+def write_curve_tables(briscoe: DataFrame, galvan: DataFrame, out_dir: str) -> CurveTables:
+    """Both segment tables to the written curve catalog and curve lookup."""
+    # Later steps read the written catalog, so its numbering runs once per job.
+    catalog = write_parquet(curves.build_curve_catalog(briscoe, galvan), f"{out_dir}/curve_catalog")
+    params = curves.extract_curve_parameters(briscoe, galvan)
+    lookup = write_parquet(curves.build_curve_lookup(params, catalog), f"{out_dir}/curve_lookup")
+    return CurveTables(catalog, params, lookup)
+
+
 def build_curve_tables_job(spark: SparkSession, briscoe_path: str, galvan_path: str, out_dir: str) -> CurveTables:
     """Both segment exports to the written curve catalog and curve lookup."""
     b = read_export(spark, briscoe_path, SEGMENT_SCHEMA)
     g = read_export(spark, galvan_path, SEGMENT_SCHEMA)
-    # Later steps read the written catalog, so its numbering runs once per job.
-    catalog = write_parquet(curves.build_curve_catalog(b, g), f"{out_dir}/curve_catalog")
-    params = curves.extract_curve_parameters(b, g)
-    lookup = write_parquet(curves.build_curve_lookup(params, catalog), f"{out_dir}/curve_lookup")
-    return CurveTables(catalog, params, lookup)
+    return write_curve_tables(b, g, out_dir)
 
 
 def export_curve_tables_csv(catalog: DataFrame, lookup: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -205,15 +212,34 @@ def run_property_update(
     source = store if path_exists(spark, store) else inputs.properties
     props = spark.read.schema(PROPERTY_SCHEMA).parquet(source)
     raw = read_export(spark, inputs.inventory, INVENTORY_SCHEMA)
-    built = wells.build_wells(raw)
     tables = build_curve_tables_job(spark, inputs.briscoe, inputs.galvan, out_dir)
-    placed = write_parquet(
-        properties.place_wells(built, tables.catalog, props), f"{out_dir}/wells_placed"
-    )
+    placed = write_placed_wells(raw, tables.catalog, props, out_dir)
     updated = properties.update_properties(props, placed)
     return replace_table(updated, store, hook=hook)
 
 
+def write_placed_wells(inventory: DataFrame, catalog: DataFrame, props: DataFrame, out_dir: str) -> DataFrame:
+    """Prepared wells with curve id and property slot, written as ``wells_placed``."""
+    placed = properties.place_wells(wells.build_wells(inventory), catalog, props)
+    return write_parquet(placed, f"{out_dir}/wells_placed")
+
+
+def report_and_export(inventory: DataFrame, stored: DataFrame, out_dir: str) -> None:
+    """After the update: write and check well counts per scenario before and after
+    placing, and export wells, catalog, lookup and the stored properties as CSV."""
+    spark = stored.sparkSession
+    placed = spark.read.parquet(f"{out_dir}/wells_placed")
+    before = wells.scenario_well_counts(wells.well_rows(inventory))
+    after = wells.scenario_well_counts(placed)
+    report = write_parquet(scenario_count_report(before, after), f"{out_dir}/scenario_well_counts_placed")
+    compare_counts(report)
+    catalog = spark.read.parquet(f"{out_dir}/curve_catalog")
+    lookup = spark.read.parquet(f"{out_dir}/curve_lookup")
+    export_curve_tables_csv(catalog, lookup, out_dir)
+    export_wells_csv(placed, f"{out_dir}/wells_csv")
+    csv_export(stored, f"{out_dir}/properties_csv", index_by=["propnum"])
+
+
 def plan_wells_into_properties(
     spark: SparkSession,
     inputs: Inputs,
@@ -229,14 +255,79 @@ def plan_wells_into_properties(
     """
     store = store or inputs.properties
     stored = run_property_update(spark, inputs, store, out_dir, hook=hook)
-    placed = spark.read.parquet(f"{out_dir}/wells_placed")
-    before = wells.scenario_well_counts(wells.well_rows(read_export(spark, inputs.inventory, INVENTORY_SCHEMA)))
-    after = wells.scenario_well_counts(placed)
-    report = write_parquet(scenario_count_report(before, after), f"{out_dir}/scenario_well_counts_placed")
-    compare_counts(report)
-    catalog = spark.read.parquet(f"{out_dir}/curve_catalog")
-    lookup = spark.read.parquet(f"{out_dir}/curve_lookup")
-    export_curve_tables_csv(catalog, lookup, out_dir)
-    export_wells_csv(placed, f"{out_dir}/wells_csv")
-    csv_export(stored, f"{out_dir}/properties_csv", index_by=["propnum"])
+    report_and_export(read_export(spark, inputs.inventory, INVENTORY_SCHEMA), stored, out_dir)
+    return stored
+
+
+# ---------------------------------------------------------------- from CSV exports and a database
+
+
+@dataclass(frozen=True)
+class CsvExports:
+    """Locations of the three headed CSV exports (files or folders of files)."""
+
+    inventory: str
+    briscoe: str
+    galvan: str
+
+
+@dataclass(frozen=True)
+class PropertyDatabase:
+    """The property table in a database reached over JDBC.
+
+    ``options`` go to the JDBC reader and writer (driver, user, ...); ``predicates``
+    split the read into one task each (together they must cover every row once);
+    ``column_types`` are the database types forced when the table is recreated.
+    """
+
+    url: str
+    table: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    predicates: tuple[str, ...] = ()
+    column_types: Mapping[str, str] = field(default_factory=lambda: dict(PROPERTY_DATE_TYPES))
+
+
+def read_property_database(spark: SparkSession, database: PropertyDatabase) -> DataFrame:
+    """The database's property table with job column names and declared types."""
+    options = {"preferTimestampNTZ": "true", **database.options}
+    raw = jdbc_scan(spark, database.url, database.table, properties=options, predicates=database.predicates or None)
+    named = normalize_columns(raw, csv_names=False)
+    missing = [f.name for f in PROPERTY_SCHEMA.fields if f.name not in named.columns]
+    if missing:
+        raise ValueError(f"{database.table} lacks the columns {missing}")
+    return named.select(*[F.col(f.name).cast(f.dataType) for f in PROPERTY_SCHEMA.fields])
+
+
+def plan_wells_from_exports(
+    spark: SparkSession,
+    exports: CsvExports,
+    database: PropertyDatabase,
+    out_dir: str,
+) -> DataFrame:
+    """The whole job from the original sources: three CSV exports and the property
+    table of a database, back to the database and to CSV.
+
+    The database table is first copied whole to ``out_dir/properties_before`` (every
+    later step reads that one snapshot, and it is the old version to restore from); the
+    updated table is written to ``out_dir/properties`` before the database table is
+    recreated from it, so a failed database write never loses either version.  The
+    other outputs are those of :func:`plan_wells_into_properties`.
+    """
+    inventory = spread(read_export_csv(spark, exports.inventory, INVENTORY_SCHEMA))
+    briscoe = read_export_csv(spark, exports.briscoe, SEGMENT_SCHEMA)
+    galvan = read_export_csv(spark, exports.galvan, SEGMENT_SCHEMA)
+    props = write_parquet(read_property_database(spark, database), f"{out_dir}/properties_before")
+    tables = write_curve_tables(briscoe, galvan, out_dir)
+    placed = write_placed_wells(inventory, tables.catalog, props, out_dir)
+    stored_path = f"{out_dir}/properties"
+    stored = write_parquet(properties.update_properties(props, placed), stored_path)
+    jdbc_replace(
+        stored,
+        database.url,
+        database.table,
+        column_types=database.column_types,
+        properties=database.options,
+        staged=stored_path,
+    )
+    report_and_export(inventory, stored, out_dir)
     return stored

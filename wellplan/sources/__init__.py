@@ -1,6 +1,6 @@
 """Sources and sinks: stored Parquet tables, CSV exports, JDBC tables."""
 
-from wellplan.sources.csv import csv_export, csv_scan, read_back_text
+from wellplan.sources.csv import csv_export, csv_scan, read_back_text, read_export_csv
 from wellplan.sources.jdbc import jdbc_replace, jdbc_restore, jdbc_scan
 from wellplan.sources.store import recover_table, replace_table
 from wellplan.sources.tables import (
@@ -17,6 +17,7 @@ __all__ = [
     "jdbc_restore",
     "jdbc_scan",
     "read_back_text",
+    "read_export_csv",
     "read_inventory",
     "read_properties",
     "read_segments",
