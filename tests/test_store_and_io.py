@@ -199,3 +199,29 @@ def test_csv_export_lines_are_numbered_in_file_order(spark, scratch_dir):
     back = read_export_csv(spark, path, INVENTORY_SCHEMA)
     assert back.schema == INVENTORY_SCHEMA
     assert _rows(back.fillna("")) == _rows(inventory.fillna(""))
+
+
+def test_split_csv_export_is_numbered_in_file_order(spark, scratch_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from wellplan.sources.csv import read_export_csv
+
+    path = os.path.join(scratch_dir, "lines.csv")
+    with open(path, "w") as f:
+        f.write("Line UID,Value\n")
+        for i in range(1, 5001):
+            f.write(f"U{i:05d},{(i * 7919) % 1000}\n")
+    schema = StructType(
+        [StructField("row_num", LongType()), StructField("line_uid", StringType()), StructField("value", LongType())]
+    )
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        scanned = csv_scan(spark, path, multi_line=False)
+        assert scanned.rdd.getNumPartitions() > 1
+        rows = read_export_csv(spark, path, schema, multi_line=False).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.row_num, r.line_uid, r.value) for r in rows) == [
+        (i, f"U{i:05d}", (i * 7919) % 1000) for i in range(1, 5001)
+    ]

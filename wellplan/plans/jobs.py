@@ -264,11 +264,16 @@ def plan_wells_into_properties(
 
 @dataclass(frozen=True)
 class CsvExports:
-    """Locations of the three headed CSV exports (files or folders of files)."""
+    """Locations of the three headed CSV exports (files or folders of files).
+
+    ``multi_line`` allows quoted cells with line breaks, at the price of one read task
+    per file; set it to ``False`` for exports without them so large files are split.
+    """
 
     inventory: str
     briscoe: str
     galvan: str
+    multi_line: bool = True
 
 
 @dataclass(frozen=True)
@@ -313,9 +318,10 @@ def plan_wells_from_exports(
     recreated from it, so a failed database write never loses either version.  The
     other outputs are those of :func:`plan_wells_into_properties`.
     """
-    inventory = spread(read_export_csv(spark, exports.inventory, INVENTORY_SCHEMA))
-    briscoe = read_export_csv(spark, exports.briscoe, SEGMENT_SCHEMA)
-    galvan = read_export_csv(spark, exports.galvan, SEGMENT_SCHEMA)
+    multi = exports.multi_line
+    inventory = spread(read_export_csv(spark, exports.inventory, INVENTORY_SCHEMA, multi_line=multi))
+    briscoe = read_export_csv(spark, exports.briscoe, SEGMENT_SCHEMA, multi_line=multi)
+    galvan = read_export_csv(spark, exports.galvan, SEGMENT_SCHEMA, multi_line=multi)
     props = write_parquet(read_property_database(spark, database), f"{out_dir}/properties_before")
     tables = write_curve_tables(briscoe, galvan, out_dir)
     placed = write_placed_wells(inventory, tables.catalog, props, out_dir)
