@@ -315,8 +315,10 @@ def plan_wells_from_exports(
     The database table is first copied whole to ``out_dir/properties_before`` (every
     later step reads that one snapshot, and it is the old version to restore from); the
     updated table is written to ``out_dir/properties`` before the database table is
-    recreated from it, so a failed database write never loses either version.  The
-    other outputs are those of :func:`plan_wells_into_properties`.
+    recreated from it, so a failed database write never loses either version: the error
+    (``StagedReplaceError``) names ``out_dir/properties``, and ``jdbc_restore`` writes
+    the table from it (or from ``properties_before`` to go back).  The other outputs are
+    those of :func:`plan_wells_into_properties`.
     """
     multi = exports.multi_line
     inventory = spread(read_export_csv(spark, exports.inventory, INVENTORY_SCHEMA, multi_line=multi))
