@@ -225,3 +225,19 @@ def test_split_csv_export_is_numbered_in_file_order(spark, scratch_dir):
     assert sorted((r.row_num, r.line_uid, r.value) for r in rows) == [
         (i, f"U{i:05d}", (i * 7919) % 1000) for i in range(1, 5001)
     ]
+
+
+def test_failed_database_write_keeps_the_staged_copy_to_restore_from(spark):
+    from wellplan.sources.jdbc import StagedReplaceError, jdbc_restore
+
+    url = "jdbc:derby:memory:wellplan_fail;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = golden.properties(spark).select("propnum", "corp_ryder", "eff_lat")
+    assert jdbc_replace(df, url, "PROPS", properties=props) == 12
+    new = df.withColumn("eff_lat", F.lit(1.0))
+    with pytest.raises(StagedReplaceError) as failed:
+        jdbc_replace(new, url, "PROPS", column_types={"eff_lat": "NO_SUCH_TYPE"}, properties=props)
+    staged = failed.value.staged
+    assert _rows(spark.read.parquet(staged)) == _rows(new)
+    jdbc_restore(spark, staged, url, "PROPS", properties=props)
+    assert _rows(jdbc_scan(spark, url, "PROPS", properties=props)) == _rows(new)
