@@ -58,7 +58,8 @@ def test_replace_from_itself_keeps_the_rows(spark, scratch_dir):
     assert _rows(spark.read.parquet(target)) == [(1, "A")]
 
 
-def test_csv_round_trip_keeps_text(spark, scratch_dir):
+@pytest.mark.parametrize("ordered_files", [True, False])
+def test_csv_round_trip_keeps_text(spark, scratch_dir, ordered_files):
     # Made-up cells with commas, quotes, surrounding spaces, Unicode and nulls.
     rows = [
         ("k1", " lead and trail ", 7500.0, "a,b"),
@@ -66,8 +67,8 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
         ("k3", "déjà vu", -1.0, ""),
     ]
     df = spark.createDataFrame(rows, "k string, t string, x double, e string")
-    path = os.path.join(scratch_dir, "out")
-    csv_export(df, path, index_by=["k"])
+    path = os.path.join(scratch_dir, f"out-{ordered_files}")
+    csv_export(df, path, index_by=["k"], ordered_files=ordered_files)
     back = read_back_text(spark, path, ["idx", "k", "t", "x", "e"]).collect()
     got = sorted(tuple(r) for r in back)
     assert got == [
@@ -241,3 +242,22 @@ def test_failed_database_write_keeps_the_staged_copy_to_restore_from(spark):
     assert _rows(spark.read.parquet(staged)) == _rows(new)
     jdbc_restore(spark, staged, url, "PROPS", properties=props)
     assert _rows(jdbc_scan(spark, url, "PROPS", properties=props)) == _rows(new)
+
+
+def test_ordered_csv_export_part_files_follow_the_index(spark, scratch_dir):
+    import csv
+    import glob
+
+    df = spark.range(2000).selectExpr("format_string('K%05d', CAST((id * 7919) % 2000 AS INT)) AS k", "id AS v")
+    path = os.path.join(scratch_dir, "ordered")
+    csv_export(df.repartition(5), path, index_by=["k"])
+    files = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    assert len(files) > 1
+    idx, keys = [], []
+    for name in files:
+        with open(name, newline="") as f:
+            for row in csv.DictReader(f):
+                idx.append(int(row["idx"]))
+                keys.append(row["k"])
+    assert idx == list(range(1, 2001))
+    assert keys == sorted(keys)
