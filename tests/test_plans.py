@@ -85,6 +85,11 @@ def test_update_streams_the_property_table_when_wells_are_few(spark, sf001):
     assert "SortMergeJoin" not in text
 
 
+def test_slot_filter_reaches_the_property_scan(spark, sf001):
+    text = plan(queries.changed_property_rows(spark, sf001))
+    assert "EqualTo(corp_ryder,RM)" in text
+
+
 def test_update_with_too_few_slots_is_an_error(spark):
     built = wells.build_wells(golden.inventory(spark))
     catalog = curves.build_curve_catalog(golden.briscoe(spark), golden.galvan(spark))

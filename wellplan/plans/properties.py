@@ -27,8 +27,12 @@ PLACED_COLUMNS = [
 
 
 def is_slot(rules: PropertyRules = PROPERTY_RULES):
-    """A free slot: the ownership flag is exactly the slot flag."""
-    return F.coalesce(F.col("corp_ryder") == rules.slot_flag, F.lit(False))
+    """Filter condition of a free slot: the ownership flag is exactly the slot flag.
+
+    A missing flag gives null, which a filter drops like false; the plain comparison
+    reaches the Parquet scan as a pushed filter.  Do not negate it to find non-slots.
+    """
+    return F.col("corp_ryder") == rules.slot_flag
 
 
 def classify_property_rows(properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
@@ -153,8 +157,10 @@ def changed_slots(properties: DataFrame, placed: DataFrame, rules: PropertyRules
         F.col("PROPNUM").alias("propnum"),
         *[F.col(s).cast(types[t]).alias(f"_new_{t}") for t, s in mapping.items()],
     )
-    # The placed wells are broadcast when proven small, so the property table is not shuffled.
-    joined = properties.join(bounded_broadcast(src), "propnum")
+    # Wells are placed only into free slots, so only slot rows are read for the join (the
+    # flag filter reaches the scan); the placed wells are broadcast when proven small, so
+    # the property table is not shuffled.
+    joined = properties.filter(is_slot(rules)).join(bounded_broadcast(src), "propnum")
     new_values = {t: F.col(f"_new_{t}") for t in mapping}
     new_values[rules.case_column] = F.lit(rules.case_name)
     diff = sum(
