@@ -79,6 +79,16 @@ def test_broadcast_bound_counts_bytes(spark):
     assert fits_in_broadcast(nulls, max_rows=3, max_bytes=3 * (8 + 0 + 3))
 
 
+def test_broadcast_size_check_gathers_no_rows_in_one_task(spark):
+    from wellplan.runtime import broadcast_size
+
+    df = spark.range(0, 10_000, 1, 8).selectExpr("id", "repeat('x', 3) AS t")
+    totals = broadcast_size(df)
+    text = plan(totals)
+    assert "GlobalLimit" not in text and "partial_count" in text
+    assert tuple(totals.first()) == (10_000, 10_000 * 11)
+
+
 def test_update_streams_the_property_table_when_wells_are_few(spark, sf001):
     text = plan(queries.update_properties(spark, sf001))
     assert "BroadcastHashJoin [propnum" in text and "LeftOuter, BuildRight" in text

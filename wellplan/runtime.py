@@ -63,11 +63,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def _value_bytes(field: T.StructField) -> Column:
     """Bytes of one value: text and binary by length, nested values by their JSON text,
     everything else by the fixed width of its type."""
@@ -90,6 +85,14 @@ def _value_bytes(field: T.StructField) -> Column:
     return F.coalesce(size.cast("long"), F.lit(0))
 
 
+def broadcast_size(df: DataFrame) -> DataFrame:
+    """One row: ``rows`` and ``bytes`` of ``df``, each task counting its own share."""
+    width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
+    return df.select(width.alias("_wp_bytes")).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_wp_bytes"), F.lit(0)).alias("bytes")
+    )
+
+
 def fits_in_broadcast(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -97,13 +100,13 @@ def fits_in_broadcast(
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
 
-    One job over at most ``max_rows + 1`` rows: a larger side stops it early.
+    One aggregate job: every task counts its rows and bytes and only those two numbers
+    per task are combined.  (A ``limit`` would not stop the scan early here and would
+    gather up to ``max_rows`` rows of every task in a single one.)
     """
     if max_rows <= 0 or max_bytes <= 0:
         return False
-    width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
-    head = df.limit(max_rows + 1).select(width.alias("_wp_bytes"))
-    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum("_wp_bytes"), F.lit(0))).first()
+    rows, size = broadcast_size(df).first()
     return rows <= max_rows and size <= max_bytes
 
 
