@@ -119,15 +119,16 @@ def first_n(
     order_by: Sequence[str | Column],
     n: int,
     out: str = "pos",
-    small_limit: int = 100_000,
+    small_limit: int = 10_000_000,
 ) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their place ``1..n``.
 
-    For small ``n`` a top-k (``TakeOrderedAndProject``) keeps at most ``n`` rows per
-    task; otherwise the table is numbered globally and filtered.
+    A top-k (``TakeOrderedAndProject``) keeps at most ``n`` rows per task and merges them
+    in one task, so it is used only while ``n`` times the number of tasks stays within
+    ``small_limit`` rows; otherwise the table is numbered globally and filtered.
     """
     keys = [sort_key(c) for c in order_by]
-    if n <= small_limit:
+    if n * df.rdd.getNumPartitions() <= small_limit:
         top = df.orderBy(*keys).limit(n)
         # At most n rows reach this window.
         return top.withColumn(out, F.row_number().over(Window.orderBy(*keys)).cast("long"))
