@@ -69,3 +69,18 @@ def test_first_n_takes_the_top_k_only_while_its_merge_is_bounded(spark):
     expected = [(i + 1, f"k{i:03d}") for i in range(5)]
     assert sorted((r.pos, r.k) for r in bounded.collect()) == expected
     assert sorted((r.pos, r.k) for r in beyond.collect()) == expected
+
+
+def test_dense_running_max_handles_far_outliers(spark):
+    rnd = random.Random(11)
+    orders = rnd.sample(range(1, 300), 120) + [10**12, 10**12 + 5]
+    data = [(o, rnd.randint(0, 50)) for o in orders]
+    df = spark.createDataFrame(data, "o long, v long").repartition(5)
+    expected = {}
+    for o, _ in data:
+        earlier = [v for oo, v in data if oo < o]
+        expected[o] = max(earlier) if earlier else None
+    for dense in (False, True):
+        got = running_max_before(df, "o", "v", "m", partitions=6, dense=dense)
+        assert set(got.columns) == {"o", "v", "m"}
+        assert {r.o: r.m for r in got.collect()} == expected

@@ -141,13 +141,19 @@ def running_max_before(
     value: str,
     out: str,
     partitions: int | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """For each row, the greatest ``value`` among rows with a smaller integer ``order``.
 
     Rows are cut into equal-width ranges of ``order``; the range maxima form a table of
     at most ``partitions`` rows whose running maximum is broadcast back, and each range
-    is scanned by its own window task.  ``order`` must be unique.
+    is scanned by its own window task.  ``order`` must be unique.  Equal-width ranges are
+    even only when ``order`` has no large gaps (file positions); with ``dense`` the rows
+    are first numbered 1..N in ``order`` order, so the ranges are even for any order.
     """
+    if dense:
+        numbered = global_row_number(df, [order], out="_wp_dense", partitions=partitions)
+        return running_max_before(numbered, "_wp_dense", value, out, partitions).drop("_wp_dense")
     p = _partitions(df, partitions)
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
     width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(p)), F.lit(1))
