@@ -13,9 +13,10 @@ A text scores as its worst word; letters set apart by spaces are read as one wor
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from sys import intern
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -91,13 +92,14 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def score_words(table: np.ndarray, words: list[str]) -> np.ndarray:
-    """Decision value of each word: that of its worst part, minus infinity without any."""
-    slot, weight, row = subsequences(words)
+    """Decision value of each word: that of its worst part."""
     best = np.full(len(words), -np.inf)
-    parts = np.bincount(row[0], weight * table[slot]) if len(slot) else np.zeros(0)
-    owner = np.zeros(len(parts), np.int64)
-    owner[row[0]] = row[1]
-    np.maximum.at(best, owner, parts)
+    for start in range(0, len(words), 4000):
+        slot, weight, row = subsequences(words[start : start + 4000])
+        parts = np.bincount(row[0], weight * table[slot])
+        owner = np.zeros(len(parts), np.int64)
+        owner[row[0]] = row[1]
+        np.maximum.at(best, start + owner, parts)
     return best
 
 
@@ -116,13 +118,13 @@ class ToxicityModel:
 def _features(words: list[str], landmarks: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Kernel values of ``words`` against landmarks given as rows over slots ``columns``."""
     out = np.zeros((len(words), len(landmarks)), np.float64)
-    for start in range(0, len(words), 1000):
-        slot, weight, row = subsequences(words[start : start + 1000])
+    for start in range(0, len(words), 200):
+        slot, weight, row = subsequences(words[start : start + 200])
         at = np.minimum(np.searchsorted(columns, slot), len(columns) - 1)
         known = columns[at] == slot
-        sparse = np.zeros((min(1000, len(words) - start), len(columns)), np.float32)
+        sparse = np.zeros((min(200, len(words) - start), len(columns)), np.float32)
         np.add.at(sparse, (row[1][known], at[known]), weight[known])
-        out[start : start + 1000] = sparse @ landmarks.T
+        out[start : start + 200] = sparse @ landmarks.T
     return out
 
 
@@ -183,15 +185,22 @@ def train(examples: Iterable[tuple[str, int]], landmarks: int = 256, seed: int =
     of examples every text scores as the share of toxic ones.
     """
     random = np.random.default_rng(seed)
-    bags = [(text_words(text), bool(toxic)) for text, toxic in examples]
-    toxic = [b for b, label in bags if label and b]
-    clean = [b for b, label in bags if not label and b]
-    if len(toxic) < 3 or len(clean) < 3:
-        share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    bags: dict[bool, list[frozenset[str]]] = {True: [], False: []}
+    counts = {True: 0, False: 0}
+    seen: set[str] = set()
+    for text, toxic in examples:
+        label, words = bool(toxic), frozenset(map(intern, text_words(text)))
+        if words:
+            counts[label] += 1
+            if label or counts[label] % 3 == 0:
+                bags[label].append(words)
+            else:
+                seen |= words
+    if min(counts.values()) < 3:
+        share = (counts[True] + 1) / (counts[True] + counts[False] + 2)
         return ToxicityModel(np.zeros(TABLE, np.float32), 0.0, float(np.log(share / (1 - share))))
-    fit_toxic, fit_clean = toxic[len(toxic) // 3 :], clean[len(clean) // 3 :]
-    innocent = sorted(set().union(*fit_clean))
-    seen = set(innocent)
+    held_toxic, fit_toxic = bags[True][::3], bags[True][1::3] + bags[True][2::3]
+    innocent = sorted(seen)
     shared: dict[str, int] = {}
     for bag in fit_toxic:
         suspects = bag - seen
@@ -212,13 +221,13 @@ def train(examples: Iterable[tuple[str, int]], landmarks: int = 256, seed: int =
         blamed |= {w for w, v in values.items() if v > limit}
         examples_clean = sorted({*examples_clean[:6000], *map(str, hardest)})
     table = _fit_table(sorted(blamed), examples_clean, landmarks, random)
-    held = toxic[: len(toxic) // 3] + clean[: len(clean) // 3]
+    held = held_toxic + bags[False]
     worst = np.array([score_words(table, sorted(bag)).max() for bag in held])
-    slope, offset = _fit_curve(worst, np.arange(len(held)) < len(toxic) // 3)
+    slope, offset = _fit_curve(worst, np.arange(len(held)) < len(held_toxic))
     return ToxicityModel(table, slope, offset)
 
 
-def train_on(labelled: DataFrame, text: str, toxic: str, order: str, per_class: int = 3000) -> ToxicityModel:
+def train_on(labelled: DataFrame, text: str, toxic: str, order: str, per_class: int = 2000) -> ToxicityModel:
     """Fit on at most ``per_class`` texts of each label, drawn by the hash of ``order``.
 
     Only this bounded sample reaches the driver.  Rows without a text or label are left out.
@@ -228,10 +237,14 @@ def train_on(labelled: DataFrame, text: str, toxic: str, order: str, per_class:
         F.col(toxic).cast("int").alias("toxic"),
         F.xxhash64(F.col(order).cast("string")).alias("order"),
     )
-    samples = [
-        rows.where(F.col("toxic") == label).orderBy("order").limit(per_class).collect() for label in (0, 1)
-    ]
-    return train((row["text"], row["toxic"]) for sample in samples for row in sample)
+
+    def examples() -> Iterator[tuple[str, int]]:
+        for label in (0, 1):
+            sample = rows.where(F.col("toxic") == label).orderBy("order").limit(per_class)
+            for row in sample.collect():
+                yield row["text"], label
+
+    return train(examples())
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
