@@ -104,11 +104,8 @@ def test_update_with_too_few_slots_is_an_error(spark):
     built = wells.build_wells(golden.inventory(spark))
     catalog = curves.build_curve_catalog(golden.briscoe(spark), golden.galvan(spark))
     props = golden.properties(spark, count=4, kept=())
-    placed = properties.place_wells(built, catalog, props)
-    with pytest.raises(Exception, match="fewer free property slots"):
-        properties.update_properties(props, placed).collect()
-    with pytest.raises(Exception, match="fewer free property slots"):
-        properties.changed_slots(props, placed).collect()
+    with pytest.raises(ValueError, match="fewer free property slots"):
+        properties.place_wells(built, catalog, props).select("lease").count()
 
 
 # Nodes that pass rows through unchanged in number.

@@ -12,7 +12,7 @@ from tests import golden
 from wellplan.plans import jobs
 from wellplan.sources.csv import csv_export, csv_scan, read_back_text
 from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
-from wellplan.sources.store import pending_stages, recover_table, replace_table
+from wellplan.sources.store import pending_stages, read_stored, recover_table, replace_table
 
 
 class Stop(RuntimeError):
@@ -35,27 +35,41 @@ def _rows(df):
 def test_replace_survives_a_stop_at_any_step(spark, scratch_dir, step):
     target = os.path.join(scratch_dir, "table")
     old = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    replace_table(old, target)
+    old.write.parquet(target)
     new = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string")
     with pytest.raises(Stop):
         replace_table(new, target, hook=_stop_at(step))
-    if step == "replacing":
-        # Made-up damage: the table is left half written by the stopped run.
-        for name in os.listdir(target):
-            if name.startswith("part-"):
-                os.remove(os.path.join(target, name))
-    recovered = recover_table(spark, target)
-    assert recovered == (step != "replaced")
-    assert _rows(spark.read.parquet(target)) == _rows(new)
+    assert _rows(read_stored(spark, target)) == _rows(new if step == "replaced" else old)
+    assert recover_table(spark, target) == (step != "replaced")
+    assert _rows(read_stored(spark, target)) == _rows(new)
     assert pending_stages(spark, target) == []
 
 
+def test_old_rows_stay_after_a_write_that_failed_midway(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "table")
+    old = spark.range(100)
+    old.write.parquet(target)
+    broken = old.select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("broken row"))).alias("id"))
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(broken, target)
+    assert not recover_table(spark, target)
+    assert read_stored(spark, target).count() == 100
+
+
+def test_recovery_never_brings_back_an_older_version(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "table")
+    with pytest.raises(Stop):
+        replace_table(spark.range(2), target, hook=_stop_at("staged"))
+    replace_table(spark.range(3), target)
+    assert not recover_table(spark, target)
+    assert read_stored(spark, target).count() == 3
+
+
 def test_replace_from_itself_keeps_the_rows(spark, scratch_dir):
     target = os.path.join(scratch_dir, "table")
     replace_table(spark.createDataFrame([(1, "a")], "k int, v string"), target)
-    current = spark.read.parquet(target)
-    replace_table(current.withColumn("v", F.upper("v")), target)
-    assert _rows(spark.read.parquet(target)) == [(1, "A")]
+    replace_table(read_stored(spark, target).withColumn("v", F.upper("v")), target)
+    assert _rows(read_stored(spark, target)) == [(1, "A")]
 
 
 @pytest.mark.parametrize("ordered_files", [True, False])

@@ -30,12 +30,12 @@ def test_stream_restarts_without_double_counting(spark, sf0001, scratch_dir):
     sink = os.path.join(scratch_dir, "sink")
     # The export arrives in two files, split by file position.
     _arrive(raw.filter(F.col("row_num") <= 400), os.path.join(scratch_dir, "s1"), landing, "a.parquet")
-    first = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink, file_pattern="*.parquet"))
+    first = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink))
     expected_first = _as_dict(wells.scenario_well_counts(wells.well_rows(raw.filter(F.col("row_num") <= 400))))
     assert first == expected_first
     _arrive(raw.filter(F.col("row_num") > 400), os.path.join(scratch_dir, "s2"), landing, "b.parquet")
-    second = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink, file_pattern="*.parquet"))
+    second = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink))
     expected = _as_dict(wells.scenario_well_counts(wells.well_rows(raw)))
     assert second == expected
-    third = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink, file_pattern="*.parquet"))
+    third = _as_dict(run_scenario_well_counts(spark, landing, checkpoint, sink))
     assert third == expected

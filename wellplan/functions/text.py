@@ -34,7 +34,10 @@ def clean_text(c: str | Column) -> Column:
 def as_text(c: str | Column, data_type: str) -> Column:
     """Render a value as text: integers in plain digits, timestamps to the second."""
     c = col_of(c)
-    if data_type.startswith("timestamp"):
+    if data_type == "timestamp_ntz":
+        # Its own text, as a format call would first read it in the session's time zone.
+        return F.substring(c.cast("string"), 1, 19)
+    if data_type == "timestamp":
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if data_type == "date":
         return F.date_format(c, "yyyy-MM-dd")

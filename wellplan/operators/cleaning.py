@@ -30,8 +30,8 @@ def complete_condition(df: DataFrame, columns: Sequence[str] | None = None) -> C
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep rows with a value in every column (``na.drop('any')``)."""
-    return df.na.drop(how="any", subset=list(columns) if columns is not None else None)
+    """Keep rows with a value in every column; NaN is a value."""
+    return df.filter(complete_condition(df, columns))
 
 
 def null_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Column:

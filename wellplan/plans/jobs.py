@@ -19,7 +19,7 @@ from wellplan.plans import curves, properties, wells
 from wellplan.plans.reports import quarantine
 from wellplan.sources.csv import csv_export, read_back_text, read_export_csv
 from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
-from wellplan.sources.store import StepHook, recover_table, replace_table
+from wellplan.sources.store import StepHook, current_path, recover_table, replace_table
 from wellplan.sources.tables import (
     INVENTORY_SCHEMA,
     PROPERTY_DATES,
@@ -27,7 +27,6 @@ from wellplan.sources.tables import (
     SEGMENT_SCHEMA,
     spread,
 )
-from wellplan.runtime import path_exists
 
 log = logging.getLogger("wellplan")
 
@@ -46,12 +45,17 @@ class Inputs:
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export with its declared types and job column names."""
-    df = spark.read.schema(schema).parquet(path)
-    if schema is INVENTORY_SCHEMA:
-        # Every inventory cell is cleaned before the first shuffle.
-        df = spread(df)
-    return normalize_columns(df, csv_names=True)
+    """Read an export by its own headers, normalized, and cast it to the declared types.
+
+    A declared column that no header gives is an error.
+    """
+    df = normalize_columns(spark.read.parquet(path), csv_names=True)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # Every inventory cell is cleaned before the first shuffle.
+    return spread(df) if schema is INVENTORY_SCHEMA else df
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -209,7 +213,7 @@ def run_property_update(
     recovered = recover_table(spark, store)
     if recovered:
         log.info("finished an interrupted replace of %s from its staged copy", store)
-    source = store if path_exists(spark, store) else inputs.properties
+    source = current_path(spark, store) or inputs.properties
     props = spark.read.schema(PROPERTY_SCHEMA).parquet(source)
     raw = read_export(spark, inputs.inventory, INVENTORY_SCHEMA)
     tables = build_curve_tables_job(spark, inputs.briscoe, inputs.galvan, out_dir)

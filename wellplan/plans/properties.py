@@ -69,10 +69,28 @@ def first_free_slots(properties: DataFrame, n: int = 1000, rules: PropertyRules
     return first_n(slots, ["propnum"], n, out="pos").select("pos", "propnum")
 
 
+def check_slots(wells: DataFrame, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> None:
+    """Stop the job when slots are fewer than wells or a slot key is missing or repeated.
+
+    Runs before any pairing, so it holds whichever columns of the result are read later.
+    """
+    keys = properties.filter(is_slot(rules)).groupBy("propnum").agg(F.count(F.lit(1)).alias("copies"))
+    slots = keys.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("slots"),
+        F.min(F.when((F.col("copies") > 1) | F.col("propnum").isNull(), F.coalesce("propnum", F.lit("null")))).alias("bad"),
+    ).first()
+    if slots["bad"] is not None:
+        raise ValueError(f"slot key is missing or repeated: {slots['bad']}")
+    count = wells.count()
+    if slots["slots"] < count:
+        raise ValueError(f"fewer free property slots than wells: {slots['slots']} for {count}")
+
+
 def allocate_slots(matched: DataFrame, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
     """Give the well numbered n the n-th free slot; ``id`` becomes text and lateral and
     spacing become numbers (text that is no number gives null).  Fewer slots than
     wells stops the job."""
+    check_slots(matched, properties, rules)
     slots = numbered_slots(properties, rules)
     joined = matched.join(slots, "n", "left")
     message = F.concat(F.lit("fewer free property slots than wells; no slot for well "), F.col("lease"))

@@ -67,7 +67,12 @@ def late_inventory_edits(raw: DataFrame) -> DataFrame:
     edited = raw.filter(F.col("edited_at").isNotNull()).select("row_num", "edited_at")
     prior = running_max_before(edited, "row_num", "edited_at", "_prior")
     late = prior.filter(F.col("_prior") > F.col("edited_at"))
-    lag = F.unix_micros(F.col("_prior").cast("timestamp")) - F.unix_micros(F.col("edited_at").cast("timestamp"))
+
+    def micros(name: str) -> Column:
+        # Read as UTC, so clock changes of the session's time zone do not count.
+        return F.unix_micros(F.concat(F.col(name).cast("string"), F.lit("Z")).cast("timestamp"))
+
+    lag = micros("_prior") - micros("edited_at")
     return late.select("row_num", "edited_at", lag.cast("long").alias("lag_us"))
 
 

@@ -23,7 +23,7 @@ from wellplan.plans import curves, jobs, properties, reports, wells
 from wellplan.plans.rules import LABEL_RULES, WELL_RULES
 from wellplan.runtime import scratch_path
 from wellplan.sources.csv import read_back_text
-from wellplan.sources.store import recover_table, replace_table
+from wellplan.sources.store import read_stored, recover_table, replace_table
 from wellplan.sources.tables import (
     BRISCOE,
     GALVAN,
@@ -215,10 +215,9 @@ def stream_scenario_well_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Streams the inventory file and returns the totals after everything arrived."""
     return run_scenario_well_counts(
         spark,
-        tables_dir,
+        table_path(tables_dir, INVENTORY),
         checkpoint=scratch_path(spark, "stream-checkpoint"),
         sink=scratch_path(spark, "stream-totals"),
-        file_pattern=f"{INVENTORY}.parquet",
     )
 
 
@@ -430,7 +429,8 @@ def export_properties_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identity replace of the property table into a new store in scratch storage."""
+    """Identity replace of a copy of the property table that is already stored in scratch."""
     store = f"{scratch_path(spark, 'replace')}/property_table"
+    read_properties(spark, tables_dir).write.parquet(store)
     recover_table(spark, store)
-    return replace_table(read_properties(spark, tables_dir), store)
+    return replace_table(read_stored(spark, store), store)

@@ -42,7 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_SETTING} to a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="wellplan-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -133,6 +132,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file on its Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (never user input)."""
     jvm = spark.sparkContext._jvm

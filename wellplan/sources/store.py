@@ -1,25 +1,26 @@
 """Replacing a stored Parquet table without ever losing it.
 
-A replace first stages the complete new version next to the table, then overwrites
-the table from the staged copy, checks the row count and only then marks the staged
-copy committed.  If a run stops at any point, the next run finds the newest staged copy
-that is complete but not committed and finishes the replace from it.
+Every new version of a table gets a folder of its own.  A version is current once its
+``_CURRENT`` marker exists, and writing that one empty file is the only step that changes
+what readers see.  Until then, and after any failure, they read the version before, which
+is never touched.  A table that was never replaced is read from its own path.
 
 Layout next to a table at ``T``::
 
-    T.staging/<run>/data/        complete new version (Spark's _SUCCESS marks it whole)
-    T.staging/<run>/_COMMITTED   written once T holds that version
+    T.versions/<number>/data/      complete version (Spark's _SUCCESS marks it whole)
+    T.versions/<number>/_CURRENT   written once the data is complete
+
+Versions are numbered upwards, so a replaced version and every unfinished copy older than
+the current one are out of date for good.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellplan.runtime import path_exists, remove_own_path
+from wellplan.runtime import path_exists
 
 StepHook = Callable[[str], None]
 
@@ -30,75 +31,68 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders of all versions, oldest first."""
+    root = f"{target.rstrip('/')}.versions"
+    if not path_exists(spark, root):
+        return []
+    fs, folder = _fs(spark, root)
+    return [f"{root}/{name}" for name in sorted(str(s.getPath().getName()) for s in fs.listStatus(folder))]
+
+
+def current_path(spark: SparkSession, target: str) -> str | None:
+    """Folder of the rows readers of ``target`` get, or None when there is no table yet."""
+    for version in reversed(_versions(spark, target)):
+        if path_exists(spark, f"{version}/_CURRENT"):
+            return f"{version}/data"
+    return target if path_exists(spark, target) else None
 
 
-def staging_root(target: str) -> str:
-    return f"{target.rstrip('/')}.staging"
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of the table at ``target``."""
+    return spark.read.parquet(current_path(spark, target) or target)
 
 
 def pending_stages(spark: SparkSession, target: str) -> list[str]:
-    """Complete, uncommitted staged copies of ``target``, oldest first."""
-    root = staging_root(target)
-    if not path_exists(spark, root):
-        return []
-    fs, hroot = _fs(spark, root)
-    runs = sorted(str(s.getPath().getName()) for s in fs.listStatus(hroot) if s.isDirectory())
-    out = []
-    for run in runs:
-        base = f"{root}/{run}"
-        if path_exists(spark, f"{base}/data/_SUCCESS") and not path_exists(spark, f"{base}/_COMMITTED"):
-            out.append(base)
-    return out
-
-
-def _overwrite_from(spark: SparkSession, staged: str, target: str, hook: StepHook | None) -> None:
-    data = spark.read.parquet(f"{staged}/data")
+    """Complete versions newer than the current one that were not switched to, oldest first."""
+    pending: list[str] = []
+    for version in _versions(spark, target):
+        if path_exists(spark, f"{version}/_CURRENT"):
+            pending = []
+        elif path_exists(spark, f"{version}/data/_SUCCESS"):
+            pending.append(version)
+    return pending
+
+
+def _switch_to(spark: SparkSession, version: str, hook: StepHook | None) -> None:
     if hook:
         hook("replacing")
-    data.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target).count()
-    expected = data.count()
-    if written != expected:
-        raise RuntimeError(f"replace of {target} wrote {written} rows, expected {expected}")
-    _touch(spark, f"{staged}/_COMMITTED")
+    fs, marker = _fs(spark, f"{version}/_CURRENT")
+    fs.create(marker, True).close()
     if hook:
         hook("replaced")
 
 
 def recover_table(spark: SparkSession, target: str, hook: StepHook | None = None) -> bool:
-    """Finish an interrupted replace from the newest staged copy; True if one was used."""
-    stages = pending_stages(spark, target)
-    if not stages:
-        return False
-    newest = stages[-1]
-    _overwrite_from(spark, newest, target, hook)
-    for older in stages[:-1]:
-        _touch(spark, f"{older}/_COMMITTED")
-    return True
-
-
-def replace_table(
-    df: DataFrame,
-    target: str,
-    hook: StepHook | None = None,
-    keep_stage: bool = False,
-) -> DataFrame:
-    """Replace the Parquet table at ``target`` with ``df`` and return the stored table.
-
-    ``df`` may be computed from ``target`` itself: it is fully written to the staging
-    copy before ``target`` is touched.  ``hook`` is called with the step names
+    """Switch to the newest complete version a stopped replace left; True if there is one."""
+    pending = pending_stages(spark, target)
+    if pending:
+        _switch_to(spark, pending[-1], hook)
+    return bool(pending)
+
+
+def replace_table(df: DataFrame, target: str, hook: StepHook | None = None) -> DataFrame:
+    """Make ``df`` the current version of the table at ``target`` and return it as stored.
+
+    ``df`` may be computed from the table itself.  ``hook`` is called with the step names
     ``staged``, ``replacing`` and ``replaced`` (for monitoring and failure drills).
     """
     spark = df.sparkSession
-    run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    stage = f"{staging_root(target)}/{run}"
-    df.write.mode("errorifexists").parquet(f"{stage}/data")
+    versions = _versions(spark, target)
+    number = int(versions[-1].rpartition("/")[2]) + 1 if versions else 1
+    version = f"{target.rstrip('/')}.versions/{number:010d}"
+    df.write.mode("errorifexists").parquet(f"{version}/data")
     if hook:
         hook("staged")
-    _overwrite_from(spark, stage, target, hook)
-    if not keep_stage:
-        remove_own_path(spark, stage)
-    return spark.read.parquet(target)
+    _switch_to(spark, version, hook)
+    return read_stored(spark, target)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellplan.plans.wells import branch_count, clean_inventory
-from wellplan.runtime import path_exists
+from wellplan.runtime import is_file, path_exists
 from wellplan.sources.tables import INVENTORY_SCHEMA
 
 
@@ -40,17 +40,21 @@ def run_scenario_well_counts(
     source_dir: str,
     checkpoint: str,
     sink: str,
-    file_pattern: str = "*.parquet",
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every inventory file present under ``source_dir`` and return the totals.
+    """Process every inventory file at ``source_dir``, a folder or one file, and return
+    the totals.
 
     Runs with an available-now trigger (all pending files, then stop); call it again
     after new files land to continue from the checkpoint.
     """
-    reader = spark.readStream.schema(INVENTORY_SCHEMA).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(INVENTORY_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if is_file(spark, source_dir):
+        # A stream watches folders; one file is watched as the only one of its folder.
+        source_dir, _, name = source_dir.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     counts = scenario_well_counts_stream(reader.parquet(source_dir))
 
     def write_totals(batch: DataFrame, epoch: int) -> None:
