@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellplan.llm import decontaminate, queries, secrets, simhash, toxicity
-from wellplan.llm.byte_bpe import ByteBpe, read_ranks
+from wellplan.llm.byte_bpe import read_ranks, shared_coder
 from wellplan.llm.frames import text_struct, unused_name
 from wellplan.runtime import scratch_path
 
@@ -39,10 +39,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document beside its other columns, without the text."""
-    ranks = read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    shared = shared_coder(spark, read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")))
 
     def scanner():
-        coder = ByteBpe(ranks)
+        coder = shared.value
         return lambda text: (coder.encode(text),)
 
     ids = text_struct(scanner, T.StructType().add("ids", T.ArrayType(T.IntegerType())))(F.col("text"))["ids"]

@@ -13,12 +13,14 @@ from heapq import heappop, heappush
 from itertools import chain
 
 import regex
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 GROUP_BITS = 8
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,3 +129,11 @@ class ByteBpe:
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
+
+
+def shared_coder(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast[ByteBpe]:
+    """One coder per Python worker, so its cache of pieces serves all tasks of that worker.
+
+    The vocabulary is the only part that travels, so its size does not grow with the texts.
+    """
+    return spark.sparkContext.broadcast(ByteBpe(ranks))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellplan.llm import decontaminate, main_text, pii, secrets, simhash, toxicity, vector_links
-from wellplan.llm.byte_bpe import ByteBpe, read_ranks
+from wellplan.llm.byte_bpe import read_ranks, shared_coder
 from wellplan.llm.frames import cut, text_struct
 from wellplan.llm.unigram import UnigramCounter, read_pieces
 
@@ -117,11 +117,11 @@ def find_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
-    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    shared = shared_coder(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
 
     def scanner():
-        coder = ByteBpe(ranks)
-        names = {rank: str(rank) for rank in ranks.values()}
+        coder = shared.value
+        names = {rank: str(rank) for rank in coder.tokens}
 
         def scan(text: str) -> tuple:
             ids = coder.encode(text)
