@@ -159,6 +159,18 @@ def test_toxicity_finds_disguised_insults():
     assert min(map(worst, ["green idiot", "i d i o t", "i.d.i.o.t", "mor-on"])) > 0.7 > worst("silver garden music")
 
 
+def test_toxicity_learns_from_labels_by_key(spark):
+    # Made-up sentences; keys repeat, lack a label or a text, or stand only among the labels.
+    texts = [(i, f"green river n{i}" + " idiot" * (i % 2)) for i in range(40)]
+    docs = spark.createDataFrame([*texts, *texts[:5], (90, None), (None, "x"), (91, "idiot")], "id long, body string")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(40)), (1, 0), (90, 1), (None, 1), (91, None), (99, 1)], "id long, bad int")
+    model = toxicity.train_on(docs.withColumn("toxic", F.lit("?")), labels, "id", "body", "bad")
+    scored = docs.select("id", toxicity.toxicity_score(model, F.col("body")).alias("s")).where("id < 40").collect()
+    assert all((row.s >= 0.7) == (row.id % 2 == 1) for row in scored)
+    unlabelled = toxicity.train_on(docs, labels.limit(0), "id", "body", "bad")
+    assert unlabelled.score(0.0) == pytest.approx(0.5)
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "The MIT License"), ("a/x.py", "code"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/b/c/y.py", "code"), ("z/own.py", "x\nLicensed under CC BY-NC 4.0.\ny"), ("z/none.py", None)]

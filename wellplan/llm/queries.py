@@ -82,7 +82,7 @@ def _in_fold(key: str) -> Column:
 def toxicity_model(spark: SparkSession, tables: str, docs: DataFrame) -> toxicity.ToxicityModel:
     """Model trained on the labelled documents outside the held-out fold."""
     labels = _table(spark, tables, "labels").select("doc_id", "toxic").where(~_in_fold("doc_id"))
-    return toxicity.train_on(docs.select("doc_id", "text").join(labels, "doc_id"), "text", "toxic", "doc_id")
+    return toxicity.train_on(docs, labels, "doc_id", "text", "toxic")
 
 
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ A text scores as its worst word; letters set apart by spaces are read as one wor
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 from sys import intern
@@ -227,24 +227,33 @@ def train(examples: Iterable[tuple[str, int]], landmarks: int = 256, seed: int =
     return ToxicityModel(table, slope, offset)
 
 
-def train_on(labelled: DataFrame, text: str, toxic: str, order: str, per_class: int = 2000) -> ToxicityModel:
-    """Fit on at most ``per_class`` texts of each label, drawn by the hash of ``order``.
+def train_on(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, toxic: str, per_class: int = 2000
+) -> ToxicityModel:
+    """Fit on at most ``per_class`` texts of each label, drawn by the hash of ``key``.
 
-    Only this bounded sample reaches the driver.  Rows without a text or label are left out.
+    Keys and labels alone decide the sample, so texts are never shuffled beyond it, and only
+    its texts reach the driver.  A key labelled both ways counts as toxic; of several texts
+    with one key the greatest is used.  Rows without a key or label are left out.
     """
-    rows = labelled.where(F.col(text).isNotNull()).select(
-        F.col(text).alias("text"),
-        F.col(toxic).cast("int").alias("toxic"),
-        F.xxhash64(F.col(order).cast("string")).alias("order"),
+    present = docs.select(F.col(key).alias("key")).distinct()
+    known = (
+        labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
+        .where(F.col("toxic").isNotNull())
+        .groupBy("key")
+        .agg(F.max("toxic").alias("toxic"))
+        .join(present, "key", "left_semi")
+        .withColumn("order", F.xxhash64(F.col("key").cast("string")))
     )
-
-    def examples() -> Iterator[tuple[str, int]]:
-        for label in (0, 1):
-            sample = rows.where(F.col("toxic") == label).orderBy("order").limit(per_class)
-            for row in sample.collect():
-                yield row["text"], label
-
-    return train(examples())
+    clean, bad = (known.where(F.col("toxic") == label).orderBy("order").limit(per_class) for label in (0, 1))
+    texts = (
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        .join(F.broadcast(clean.union(bad)), "key")
+        .groupBy("toxic", "order", "key")
+        .agg(F.max("text").alias("text"))
+    )
+    rows = sorted(texts.collect(), key=lambda row: (row["toxic"], row["order"]))
+    return train((row["text"] or "", row["toxic"]) for row in rows)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
