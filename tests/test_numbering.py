@@ -51,24 +51,11 @@ def test_running_max_before_matches_brute_force(spark):
         assert got[o] == (max(earlier) if earlier else None)
 
 
-def test_first_n_small_and_large(spark):
+def test_first_n_numbers_the_first_rows(spark):
     df = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "k string").repartition(4)
-    small = [r.k for r in sorted(first_n(df, ["k"], 5).collect(), key=lambda r: r.pos)]
-    assert small == [f"k{i:03d}" for i in range(5)]
-    large = first_n(df, ["k"], 7, small_limit=0).collect()
-    assert sorted((r.pos, r.k) for r in large) == [(i + 1, f"k{i:03d}") for i in range(7)]
-
-
-def test_first_n_takes_the_top_k_only_while_its_merge_is_bounded(spark):
-    df = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "k string").repartition(4)
-    # 5 rows from each of 4 tasks reach the merging task: 20 rows.
-    bounded = first_n(df, ["k"], 5, small_limit=20)
-    beyond = first_n(df, ["k"], 5, small_limit=19)
-    assert "TakeOrderedAndProject" in bounded._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" not in beyond._jdf.queryExecution().executedPlan().toString()
-    expected = [(i + 1, f"k{i:03d}") for i in range(5)]
-    assert sorted((r.pos, r.k) for r in bounded.collect()) == expected
-    assert sorted((r.pos, r.k) for r in beyond.collect()) == expected
+    for n in (0, 5, 50, 60):
+        found = sorted((r.pos, r.k) for r in first_n(df, ["k"], n).collect())
+        assert found == [(i + 1, f"k{i:03d}") for i in range(min(n, 50))]
 
 
 def test_dense_running_max_handles_far_outliers(spark):

@@ -50,43 +50,22 @@ def test_catalog_lookup_join_never_uses_python(spark, sf001):
     assert "EvalPython" not in plan(lookup)
 
 
-def test_lookup_side_beyond_its_bound_is_not_broadcast(spark):
+def test_lookup_gives_the_same_rows_broadcast_or_shuffled(spark):
     from wellplan.operators.relational import lookup_first
 
     left = spark.range(100).selectExpr("CAST(id % 7 AS STRING) AS k", "id")
     right = spark.range(50).selectExpr("CAST(id % 7 AS STRING) AS k", "id AS v")
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = []
     try:
-        small = lookup_first(left, right, ["k"], ["v"], ["v"], max_broadcast_rows=7)
-        large = lookup_first(left, right, ["k"], ["v"], ["v"], max_broadcast_rows=6)
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(large) and "SortMergeJoin" in plan(large)
-        assert sorted(small.collect()) == sorted(large.collect())
+        for threshold, join in (("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            joined = lookup_first(left, right, ["k"], ["v"], ["v"])
+            assert join in plan(joined)
+            found.append(sorted(joined.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
-def test_broadcast_bound_counts_bytes(spark):
-    from wellplan.runtime import fits_in_broadcast
-
-    # 10 rows of 1000 bytes of text and one 8-byte number each: 10080 bytes.
-    df = spark.range(10).selectExpr("id", "repeat('x', 1000) AS t")
-    assert fits_in_broadcast(df, max_rows=10, max_bytes=10_080)
-    assert not fits_in_broadcast(df, max_rows=10, max_bytes=10_079)
-    assert not fits_in_broadcast(df, max_rows=9, max_bytes=1 << 30)
-    nulls = spark.range(3).selectExpr("id", "CAST(NULL AS STRING) AS t", "array(id) AS a")
-    assert fits_in_broadcast(nulls, max_rows=3, max_bytes=3 * (8 + 0 + 3))
-
-
-def test_broadcast_size_check_gathers_no_rows_in_one_task(spark):
-    from wellplan.runtime import broadcast_size
-
-    df = spark.range(0, 10_000, 1, 8).selectExpr("id", "repeat('x', 3) AS t")
-    totals = broadcast_size(df)
-    text = plan(totals)
-    assert "GlobalLimit" not in text and "partial_count" in text
-    assert tuple(totals.first()) == (10_000, 10_000 * 11)
+    assert found[0] == found[1] == sorted((str(i % 7), i, i % 7) for i in range(100))
 
 
 def test_update_streams_the_property_table_when_wells_are_few(spark, sf001):

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellplan.runtime import bounded_broadcast, materialize
+from wellplan.runtime import materialize
 
 _B = "_wp_part"
 _I = "_wp_pos"
@@ -99,7 +99,6 @@ def group_row_number(
     firsts = df.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(
         F.min(tmp).alias("_wp_group_first")
     )
-    firsts = bounded_broadcast(firsts)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(renamed[k]))
@@ -114,25 +113,12 @@ def stable_sort(df: DataFrame, keys: Sequence[str | Column], position: str = "_o
     return df.orderBy(*[sort_key(k) for k in keys], F.col(position).asc())
 
 
-def first_n(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    n: int,
-    out: str = "pos",
-    small_limit: int = 10_000_000,
-) -> DataFrame:
+def first_n(df: DataFrame, order_by: Sequence[str | Column], n: int, out: str = "pos") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their place ``1..n``.
 
-    A top-k (``TakeOrderedAndProject``) keeps at most ``n`` rows per task and merges them
-    in one task, so it is used only while ``n`` times the number of tasks stays within
-    ``small_limit`` rows; otherwise the table is numbered globally and filtered.
+    The table is numbered over all tasks and filtered, so no task gathers ``n`` rows.
     """
-    keys = [sort_key(c) for c in order_by]
-    if n * df.rdd.getNumPartitions() <= small_limit:
-        top = df.orderBy(*keys).limit(n)
-        # At most n rows reach this window.
-        return top.withColumn(out, F.row_number().over(Window.orderBy(*keys)).cast("long"))
-    return global_row_number(df, keys, out=out).filter(F.col(out) <= n)
+    return global_row_number(df, [sort_key(c) for c in order_by], out=out).filter(F.col(out) <= n)
 
 
 def running_max_before(

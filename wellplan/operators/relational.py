@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellplan.operators.numbering import global_row_number
-from wellplan.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, on: Sequence[str], right_names: Mapping[str, str] | None = None) -> Column:
@@ -26,11 +25,10 @@ def _null_safe_on(left: DataFrame, right: DataFrame, on: Sequence[str], right_na
     return cond
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left equi-join, missing keys matching missing keys; repeated right keys multiply."""
-    r = bounded_broadcast(right, max_broadcast_rows)
-    joined = left.join(r, _null_safe_on(left, r, on), "left")
-    return joined.select(*[left[c] for c in left.columns], *[r[c] for c in right.columns if c not in on])
+    joined = left.join(right, _null_safe_on(left, right, on), "left")
+    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in on])
 
 
 def first_per_key(right: DataFrame, on: Sequence[str], values: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -49,10 +47,9 @@ def lookup_first(
     on: Sequence[str],
     values: Sequence[str],
     order_by: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``values`` from the first matching right row, else nulls; never multiplies rows."""
-    firsts = bounded_broadcast(first_per_key(right, on, values, order_by), max_broadcast_rows)
+    firsts = first_per_key(right, on, values, order_by)
     renamed = firsts.select(*[F.col(k).alias(f"_wp_k_{k}") for k in on], *values)
     cond = _null_safe_on(left, renamed, on, {k: f"_wp_k_{k}" for k in on})
     joined = left.join(renamed, cond, "left")
@@ -92,7 +89,6 @@ def update_from(
     source_key: str,
     mapping: Mapping[str, str],
     constants: Mapping[str, object] | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Overwrite ``target`` columns from the matching ``source`` row.
 
@@ -100,8 +96,7 @@ def update_from(
     column takes the source value, a null included; ``constants`` are set on matched rows.
     Unmatched rows keep all their values.  ``source_key`` must be unique.
 
-    The updates are usually far fewer than the target rows: when they are proven small
-    they are broadcast and the target is streamed through without a shuffle.
+    A plain join: with updates read from a written table, Spark broadcasts them by file size.
     """
     constants = dict(constants or {})
     src_cols = list(dict.fromkeys(mapping.values()))
@@ -110,7 +105,6 @@ def update_from(
         F.lit(True).alias("_wp_hit"),
         *[F.col(c).alias(f"_wp_s_{i}") for i, c in enumerate(src_cols)],
     )
-    aliased = bounded_broadcast(aliased, max_broadcast_rows)
     index = {c: f"_wp_s_{i}" for i, c in enumerate(src_cols)}
     joined = target.join(aliased, target[target_key] == aliased["_wp_key"], "left")
     hit = F.coalesce(F.col("_wp_hit"), F.lit(False))

@@ -26,7 +26,6 @@ from wellplan.operators.cleaning import drop_incomplete
 from wellplan.operators.numbering import global_row_number
 from wellplan.operators.relational import fan_out
 from wellplan.plans.rules import LABEL_RULES, LabelRules
-from wellplan.runtime import bounded_broadcast
 
 PARSED_COLUMNS = ["tc_region", "tc_sub", "eff_lat", "zone", "spacing", "h2s", "cc_dec"]
 CATALOG_COLUMNS = ["id", "lease", *PARSED_COLUMNS, "TEAM", "tc_name"]
@@ -207,7 +206,7 @@ def extract_curve_parameters(briscoe: DataFrame, galvan: DataFrame) -> DataFrame
 def curve_parameters_with_catalog(parameters: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every curve with each catalog entry of its label; a curve without one appears
     once with null ``id`` and ``tc_name``."""
-    entries = bounded_broadcast(catalog.select("lease", "id", "tc_name"))
+    entries = catalog.select("lease", "id", "tc_name")
     joined = parameters.join(entries, "lease", "left")
     return joined.select("propnum", "lease", "id", "tc_name", *PARAMETERS)
 
@@ -215,6 +214,6 @@ def curve_parameters_with_catalog(parameters: DataFrame, catalog: DataFrame) ->
 def build_curve_lookup(parameters: DataFrame, catalog: DataFrame) -> DataFrame:
     """The type-curve lookup: curve parameters per catalog entry of the curve's label,
     complete rows only."""
-    entries = bounded_broadcast(catalog.select("lease", "id", "tc_name"))
+    entries = catalog.select("lease", "id", "tc_name")
     joined = parameters.join(entries, "lease", "inner").select(*LOOKUP_COLUMNS)
     return joined.na.drop(how="any")

@@ -16,7 +16,6 @@ from wellplan.operators.numbering import first_n, global_row_number
 from wellplan.operators.relational import lookup_first, update_from
 from wellplan.plans.rules import PROPERTY_RULES, PropertyRules
 from wellplan.plans.wells import WELL_COLUMNS
-from wellplan.runtime import bounded_broadcast
 
 PLACED_COLUMNS = [
     "scenario", "scenario_uid", "tc_name", "reservoir", "zone", "tc_region", "tc_sub", "h2s",
@@ -176,9 +175,8 @@ def changed_slots(properties: DataFrame, placed: DataFrame, rules: PropertyRules
         *[F.col(s).cast(types[t]).alias(f"_new_{t}") for t, s in mapping.items()],
     )
     # Wells are placed only into free slots, so only slot rows are read for the join (the
-    # flag filter reaches the scan); the placed wells are broadcast when proven small, so
-    # the property table is not shuffled.
-    joined = properties.filter(is_slot(rules)).join(bounded_broadcast(src), "propnum")
+    # flag filter reaches the scan).
+    joined = properties.filter(is_slot(rules)).join(src, "propnum")
     new_values = {t: F.col(f"_new_{t}") for t in mapping}
     new_values[rules.case_column] = F.lit(rules.case_name)
     diff = sum(

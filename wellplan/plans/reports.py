@@ -33,7 +33,6 @@ from wellplan.operators.numbering import global_row_number, group_row_number, ru
 from wellplan.plans.curves import KEY_PARTS, PARAMETERS
 from wellplan.plans.rules import PROPERTY_RULES, WELL_RULES, PropertyRules, WellRules
 from wellplan.plans.wells import branch_count, clean_inventory, tag_sour_gas
-from wellplan.runtime import bounded_broadcast
 
 # ---------------------------------------------------------------- inventory
 
@@ -110,7 +109,7 @@ def scenario_inventory_profile(raw: DataFrame, wells: DataFrame) -> DataFrame:
         lines["scenario"], "lines", "complete", F.coalesce("repeats", F.lit(0)).alias("repeats")
     )
     prof = prof.withColumn("_clean", clean_text("scenario"))
-    out = prof.join(bounded_broadcast(per_clean), "_clean", "left")
+    out = prof.join(per_clean, "_clean", "left")
     return out.select(
         "scenario",
         F.col("lines").cast("long"),
@@ -217,7 +216,7 @@ def curve_key_near_misses(wells: DataFrame, catalog: DataFrame) -> DataFrame:
     probes = missing.select("tc_name", "wells", F.explode(_key_with_one_part_masked()).alias("m")).select(
         "tc_name", "wells", "m.part", "m.masked"
     )
-    found = probes.join(bounded_broadcast(neighbours), ["part", "masked"])
+    found = probes.join(neighbours, ["part", "masked"])
     return found.select(
         "tc_name", F.col("wells").cast("long"), "part", F.col("catalog_keys").cast("long"), "example_key"
     )
@@ -291,7 +290,7 @@ def label_rule_counts(catalog: DataFrame, briscoe: DataFrame, galvan: DataFrame)
         .select(F.col("export").alias("TEAM"), "lease", "propnum")
         .distinct()
     )
-    rule_of_label = bounded_broadcast(catalog.select("TEAM", "lease", "rule").distinct())
+    rule_of_label = catalog.select("TEAM", "lease", "rule").distinct()
     curves = (
         curves_of_label.join(rule_of_label, ["TEAM", "lease"])
         .groupBy("TEAM", "rule")

@@ -21,7 +21,7 @@ from wellplan.operators.cleaning import (
 from wellplan.operators.numbering import global_row_number
 from wellplan.plans import curves, jobs, properties, reports, wells
 from wellplan.plans.rules import LABEL_RULES, WELL_RULES
-from wellplan.runtime import scratch_path
+from wellplan.runtime import materialize, scratch_path
 from wellplan.sources.csv import read_back_text
 from wellplan.sources.store import read_stored, recover_table, replace_table
 from wellplan.sources.tables import (
@@ -79,6 +79,11 @@ def _placed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _written_placed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The placed wells, computed once and read back, so joins know their size."""
+    return materialize(_placed(spark, tables_dir), "placed")
+
+
 # ---------------------------------------------------------------- inventory
 
 
@@ -373,11 +378,11 @@ def slot_reuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return properties.update_properties(read_properties(spark, tables_dir), _placed(spark, tables_dir))
+    return properties.update_properties(read_properties(spark, tables_dir), _written_placed(spark, tables_dir))
 
 
 def changed_property_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return properties.changed_slots(read_properties(spark, tables_dir), _placed(spark, tables_dir))
+    return properties.changed_slots(read_properties(spark, tables_dir), _written_placed(spark, tables_dir))
 
 
 def plan_wells_into_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
