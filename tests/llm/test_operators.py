@@ -125,6 +125,19 @@ def test_linked_vectors_with_odd_rows(spark):
     assert vector_links.linked_vectors(vectors.limit(0), "vec_id", "v").count() == 0
 
 
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_links_of_a_dense_group_equal_brute_force(spark, count):
+    random = np.random.default_rng(4)
+    rows = random.normal(size=(count, 64))
+    rows[::3] = random.normal(size=64) + 0.3 * rows[::3]
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, v array<double>")
+    found = dict(vector_links.linked_vectors(vectors, "vec_id", "v").select("vec_id", "n_links").collect())
+    assert expected.sum() > count and sum(found.values()) <= expected.sum()
+    assert sum(found.values()) >= 0.99 * expected.sum()
+
+
 def test_cut_is_the_cheapest_labelling():
     chooser = random.Random(3)
     for _ in range(200):

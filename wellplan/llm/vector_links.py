@@ -6,6 +6,10 @@ lookup tables and checks the candidates with exact ones in double precision.  Ea
 carries the length of its own rounding error, so the estimate never drops a true link in a
 list that is visited.
 
+Centroids closer to each other than linked vectors can be are one list, so a dense group is
+not scattered over more lists than its vectors visit.  How many lists a vector visits is
+measured on trial links, and a link counts for both its ends when either visits the other.
+
 Equal vectors are compared once.  A list is compared in blocks of bounded size, so no task
 holds a whole list, and blocks report counts and spanning links instead of all their pairs.
 """
@@ -26,6 +30,8 @@ from wellplan.llm.frames import cut
 SUBSPACES = 8
 CODES = 64
 SAMPLE = 20_000
+TRIALS = 2_000
+FOUND = 0.99
 PROBES = 12
 BLOCK = 2048
 
@@ -55,15 +61,47 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmax(points @ centers.T - 0.5 * (centers**2).sum(axis=1), axis=1)
 
 
-def fit(sample: np.ndarray, lists: int, seed: int = 11) -> Quantizer:
+def _apart(centers: np.ndarray, sizes: np.ndarray, reach: float) -> np.ndarray:
+    """The centers left when each, largest first, takes in those closer than ``reach``."""
+    left = np.ones(len(centers), bool)
+    for i in np.argsort(-sizes, kind="stable"):
+        if left[i]:
+            left[((centers - centers[i]) ** 2).sum(axis=1) < reach**2] = False
+            left[i] = True
+    return centers[left]
+
+
+def fit(sample: np.ndarray, lists: int, threshold: float, seed: int = 11) -> Quantizer:
     """Fit on unit vectors; there are never more centroids or codes than vectors."""
     random = np.random.default_rng(seed)
     centroids = _cluster(sample, lists, random)
+    sizes = np.bincount(_nearest(sample, centroids), minlength=len(centroids))
+    centroids = _apart(centroids, sizes, np.sqrt(max(0.0, 2 - 2 * threshold)))
     rest = sample - centroids[_nearest(sample, centroids)]
     dimensions = [d for d in np.array_split(np.arange(sample.shape[1]), SUBSPACES) if len(d)]
     return Quantizer(centroids, dimensions, [_cluster(rest[:, d], CODES, random) for d in dimensions])
 
 
+def probes_needed(centroids: np.ndarray, units: np.ndarray, threshold: float, seed: int = 12) -> int:
+    """Lists to visit so that a share ``FOUND`` of links at the threshold is found.
+
+    Every vector gets a partner at just that cosine, moved along the difference of two
+    other vectors, so partners spread the way the data does.
+    """
+    random = np.random.default_rng(seed)
+    aside = units[random.permutation(len(units))] - units[random.permutation(len(units))]
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    aside = np.divide(aside, length, out=np.zeros_like(aside), where=length > 1e-9)
+    ends = units, threshold * units + np.sqrt(max(0.0, 1 - threshold**2)) * aside
+    near = [end @ centroids.T - 0.5 * (centroids**2).sum(axis=1) for end in ends]
+    ranks = [
+        (one > np.take_along_axis(one, other.argmax(axis=1)[:, None], axis=1)).sum(axis=1)
+        for one, other in (near, near[::-1])
+    ]
+    return int(np.quantile(np.minimum(*ranks), FOUND, method="higher")) + 1
+
+
 def unit_rows(vectors: pd.Series) -> np.ndarray:
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
@@ -129,13 +167,17 @@ def _compare(quantizer: Quantizer, threshold: float):
             linked[start : start + 256, columns] = exact & candidates[:, columns]
         linked &= ids[:, None] != others[None, :]
         links = linked @ filed["copies"].to_numpy()
+        visited = np.zeros((len(y), len(quantizer.centroids)), bool)
+        np.put_along_axis(visited, np.stack(filed["visits"].to_numpy()), True, axis=1)
+        one_way = linked & ~visited[:, queries["home"].to_numpy()].T
+        links_back = queries["copies"].to_numpy() @ one_way
         rows, columns = _spanning(ids, others, linked)
         hit, met = links > 0, linked.any(axis=0)
         return pd.DataFrame(
             {
                 "a": np.concatenate([ids[hit], others[met]]),
                 "b": np.concatenate([rows[hit], columns[met]]),
-                "links": np.concatenate([links[hit], np.zeros(met.sum(), np.int64)]),
+                "links": np.concatenate([links[hit], links_back[met]]),
             }
         )
 
@@ -154,7 +196,8 @@ def linked_vectors(
     """``key``, ``n_links`` and ``component_id`` of every vector.
 
     ``key`` holds integers.  ``n_links`` counts the other vectors with a cosine of at least
-    ``threshold``; ``component_id`` is the smallest key reachable over links.  A vector that
+    ``threshold``; ``component_id`` is the smallest key reachable over links.  Every vector
+    visits ``probes`` lists, or more where trial links need them.  A vector that
     is null, zero, holds a null or non-finite component, or is of another length than most,
     links with nothing.
     """
@@ -169,8 +212,10 @@ def linked_vectors(
     alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if not total:
         return alone
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
-    quantizer = fit(unit_rows(sample["vector"]), int(np.ceil(2 * np.sqrt(total))))
+    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE + TRIALS).select("vector").toPandas()
+    units = unit_rows(sample["vector"])
+    quantizer = fit(units[:SAMPLE], int(np.ceil(2 * np.sqrt(total))), threshold)
+    probes = max(probes, probes_needed(quantizer.centroids, units[-TRIALS:], threshold))
     kind = rows.schema["vector"].dataType.simpleString()
     filed = cut(
         distinct.mapInPandas(
@@ -179,7 +224,9 @@ def linked_vectors(
         )
     )
     visits = filed.select(
-        F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode("visits").alias("list")
+        *(F.col(name).alias(name) for name in ("id", "vector", "copies")),
+        F.col("list").alias("home"),
+        F.explode("visits").alias("list"),
     )
     blocks = (
         filed.groupBy("list")
@@ -196,7 +243,7 @@ def linked_vectors(
             side.join(blocks, "list")
             .withColumn(f"{own}_block", F.pmod(part, F.col(own)).cast("int"))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .drop("filed", "asking", "visits")
+            .drop("filed", "asking")
         )
 
     cell = ["list", "filed_block", "asking_block"]
