@@ -162,6 +162,17 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("value", ["data:image/png;base64," + "iVBORw0K" * 2500, "<p class='menu'>a > b</p>" * 800])
+def test_long_attributes_are_no_text(value):
+    page = f'<article><div data-x="{value}"><p>Some words here.</p></div><p>More of them.</p></article>'
+    assert main_text.main_text(page) == "Some words here.\n\nMore of them."
+
+
+def test_unclosed_quotes_and_tags_stay_local():
+    assert main_text.main_text('<article><p>One.</p><p class="x>Two.</p><p>a <b and c</p></article>') == "One.\n\nTwo.\n\na <b and c"
+    assert len(main_text.page_blocks('<a "<a" ="' * 100_000)) == 1
+
+
 def test_toxicity_finds_disguised_insults():
     chooser = random.Random(1)
     words = ["river", "stone", "green", "letter", "window", "garden", "music", "paper", "silver", "winter"]

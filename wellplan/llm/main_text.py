@@ -24,7 +24,8 @@ TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]{0,9999}"|'[^']{0,9999}'|[^<>"'])*+)>""",
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)"
+    r"""(?P<attributes>(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?P<closed>>?+)""",
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = frozenset(
@@ -43,7 +44,8 @@ BOILERPLATE_NAMES = re.compile(
     r"sponsor\w*|subscribe|widget)(?![a-z])",
     re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
+NAMING = frozenset("class id role".split())
 SPACES = re.compile(r"\s+")
 
 BESIDE = 0.5
@@ -62,8 +64,16 @@ class Block:
     inside_boilerplate: bool
 
 
+def element_names(attributes: str) -> str:
+    """Classes, id and role of an element; markup inside other attributes doesn't count."""
+    return " ".join(value for name, value in ATTRIBUTE.findall(attributes) if name.lower() in NAMING)
+
+
 def page_blocks(html: str) -> list[Block]:
-    """Text blocks in page order; scripts, styles, comments and form controls have none."""
+    """Text blocks in page order; scripts, styles, comments and form controls have none.
+
+    A quote that is never closed is a plain character, and a tag that never ends is text.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     opened: Counter[str] = Counter()
@@ -81,6 +91,8 @@ def page_blocks(html: str) -> list[Block]:
 
     at = 0
     for token in TOKENS.finditer(html):
+        if token["tag"] and not token["closed"]:
+            continue
         if token.start() > at:
             piece = html[at : token.start()]
             pieces.append(piece)
@@ -109,7 +121,7 @@ def page_blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         _, _, content, boilerplate = stack[-1]
-        names = " ".join(NAMES.findall(token["attributes"]))
+        names = element_names(token["attributes"])
         in_content = tag in CONTENT_TAGS or bool(CONTENT_NAMES.search(names))
         in_boilerplate = bool(BOILERPLATE_NAMES.search(names)) or (
             tag in BOILERPLATE_TAGS and not (tag == "header" and content)
