@@ -173,6 +173,13 @@ def test_unclosed_quotes_and_tags_stay_local():
     assert len(main_text.page_blocks('<a "<a" ="' * 100_000)) == 1
 
 
+@pytest.mark.parametrize("opening", ['body class="has-sidebar"', 'article class="post no-sidebar"', 'div class="page with-left-sidebar"', 'main id="header-main"'])
+def test_names_of_the_whole_page_do_not_drop_it(opening):
+    words = "This article is long enough to be kept as the main text of its page by any measure there is."
+    page = f"<{opening}><p>{words}</p><div class='sidebar'><p>{words} Not.</p></div></{opening.split()[0]}>"
+    assert main_text.main_text(page) == words
+
+
 def test_toxicity_finds_disguised_insults():
     chooser = random.Random(1)
     words = ["river", "stone", "green", "letter", "window", "garden", "music", "paper", "silver", "winter"]

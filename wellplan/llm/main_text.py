@@ -46,6 +46,8 @@ BOILERPLATE_NAMES = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
 NAMING = frozenset("class id role".split())
+WHOLE_PAGE = frozenset("html body main article".split())
+STATES = re.compile(r"""(?<![a-z])(?:has|no|with|without)[-_][^\s"']*""", re.I)
 SPACES = re.compile(r"\s+")
 
 BESIDE = 0.5
@@ -65,8 +67,12 @@ class Block:
 
 
 def element_names(attributes: str) -> str:
-    """Classes, id and role of an element; markup inside other attributes doesn't count."""
-    return " ".join(value for name, value in ATTRIBUTE.findall(attributes) if name.lower() in NAMING)
+    """Classes, id and role of an element; markup inside other attributes doesn't count.
+
+    Names such as ``has-sidebar`` tell what stands elsewhere on the page and are left out.
+    """
+    names = " ".join(value for name, value in ATTRIBUTE.findall(attributes) if name.lower() in NAMING)
+    return STATES.sub("", names)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -121,7 +127,7 @@ def page_blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         _, _, content, boilerplate = stack[-1]
-        names = element_names(token["attributes"])
+        names = "" if tag in WHOLE_PAGE else element_names(token["attributes"])
         in_content = tag in CONTENT_TAGS or bool(CONTENT_NAMES.search(names))
         in_boilerplate = bool(BOILERPLATE_NAMES.search(names)) or (
             tag in BOILERPLATE_TAGS and not (tag == "header" and content)
