@@ -63,6 +63,16 @@ def test_personal_data_equals_plain_patterns():
             assert [s for s in pii.personal_data(text) if s[0] in patterns] == expected
 
 
+@pytest.mark.parametrize("cue", ["IBAN: ", "Iban ", "iban:"])
+@pytest.mark.parametrize("account", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", " Bitte", " 12 EUR", " BIC COBADEFF", "."])
+def test_accounts_end_where_their_country_says(cue, account, after):
+    # Well-known sample accounts in made-up lines.
+    spans = [s for s in pii.personal_data(cue + account + after) if s[0] == "iban"]
+    assert spans == [("iban", len(cue), len(cue) + len(account))]
+    assert not [s for s in pii.personal_data(cue + account[:-1] + after[:1]) if s[0] == "iban"]
+
+
 def test_secrets_copied_by_many_owners_are_examples(spark):
     # Made-up credentials.
     shared, own = "password=Sample1234567", "token: 'q8Zt71LmXw30'"

@@ -7,13 +7,14 @@ anchors is never looked at twice, so the cost follows the text and not its layou
 
 Kinds ``email``, ``ip``, ``card`` and ``phone`` never overlap within their kind and are
 found leftmost first; a value that fails its check is passed over as a whole.  ``login``
-(a URL with a user name before its host) and ``iban`` (an account number with a right
-check sum behind the cue) come on top.
+(a URL with a user name before its host) and ``iban`` (an account number behind the cue, as
+long as its country prescribes and with a right check sum) come on top.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import ahocorasick
 from pyspark.sql import Column
@@ -30,12 +31,27 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 IBAN = re.compile(r"(?i:iban)[ :.]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for anchor, kind in {"@": "at", "+": "plus", "://": "scheme", "IBAN": "iban", "iban": "iban"}.items():
+    for anchor, kind in {"@": "at", "+": "plus", "://": "scheme"}.items():
         found.add_word(anchor, (kind, len(anchor)))
+    for cue in map("".join, product("iI", "bB", "aA", "nN")):
+        found.add_word(cue, ("iban", len(cue)))
     for digit in "0123456789":
         found.add_word(digit, ("digit", 1))
     found.make_automaton()
@@ -54,6 +70,16 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def account_length(run: str) -> int:
+    """Characters of ``run``, spaces included, that its country's account numbers have.
+
+    All of them for a country without a known length, and 0 when there are too few.
+    """
+    places = [i for i, c in enumerate(run) if c != " "]
+    size = IBAN_LENGTHS.get(run[:2], len(places))
+    return places[size - 1] + 1 if size <= len(places) else 0
+
+
 def _small(part: str) -> bool:
     short = part.lstrip("0")
     return len(short) <= 3 and int(short or 0) <= 255
@@ -99,9 +125,9 @@ def personal_data(text: str, anchors: ahocorasick.Automaton | None = None) -> li
             if match := LOGIN.match(text, last + 1):
                 found.append(("login", *match.span()))
         elif match := IBAN.match(text, at):
-            account = match[1].replace(" ", "")
-            if len(account) <= 34 and passes_mod_97(account):
-                found.append(("iban", *match.span(1)))
+            size = account_length(match[1])
+            if size and passes_mod_97(match[1][:size].replace(" ", "")):
+                found.append(("iban", match.start(1), match.start(1) + size))
     found.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
     return found
 
