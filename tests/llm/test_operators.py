@@ -212,6 +212,29 @@ def test_toxicity_learns_from_labels_by_key(spark):
     assert unlabelled.score(0.0) == pytest.approx(0.5)
 
 
+def test_licences_differ_by_version_and_variant(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    header = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public"
+        "\n# License as published by the Free Software Foundation; either version {}\n# of the License, or (at your option) any later version.\n"
+    )
+    binary = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that\n"
+    expected = [
+        *((form.format(*kind), name) for form in (gnu, header) for kind, name in {
+            ("", "2"): "GPL-2.0", ("", "3"): "GPL-3.0", ("Lesser ", "2.1"): "LGPL-2.1", ("Lesser ", "3"): "LGPL-3.0",
+            ("Affero ", "3"): "AGPL-3.0", ("Library ", "2"): "LGPL-2.0", ("", "4"): None}.items()),
+        ("Licensed under the Apache\nLicense, Version 2.0", "Apache-2.0"), ("Licensed under the Apache License, Version 1.1.", None),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under LGPL 3.0.", "LGPL-3.0"),
+        (binary, "BSD-2-Clause"), (binary + "may not be used to endorse or promote products", "BSD-3-Clause"),
+        ("ISC License", "ISC"), ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ]
+    prose = [(f"p{i}", "the work of a person is to use this and it with or under any that by at in") for i in range(200)]
+    rows = [(f"{i}/x.txt", text) for i, (text, _) in enumerate(expected)]
+    found = licenses.file_licenses(spark.createDataFrame(rows + prose, "path string, text string"))
+    names = {r.path: r.license for r in found.where("path like '%/%'").collect()}
+    assert [(text, names[f"{i}/x.txt"]) for i, (text, _) in enumerate(expected)] == expected
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "The MIT License"), ("a/x.py", "code"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/b/c/y.py", "code"), ("z/own.py", "x\nLicensed under CC BY-NC 4.0.\ny"), ("z/none.py", None)]

@@ -1,8 +1,8 @@
 """Licences of files: notices matched by TF-IDF cosine, the rest inherited by directory.
 
-Every line of a file is compared with short notices of well-known licences.  Terms are
-weighted by how few documents of the corpus have them, so the words that tell licences
-apart decide.  A file without a notice takes the licence of the nearest directory above it
+Every line of a file, and every run of neighbouring lines, is compared with short notices of
+well-known licences.  Terms are weighted by how few documents of the corpus have them, and
+the words that tell versions and variants of a licence apart have to agree.  A file without a notice takes the licence of the nearest directory above it
 that holds a licence file.
 """
 
@@ -19,29 +19,87 @@ from pyspark.sql import types as T
 from wellplan.llm.decontaminate import text_words
 from wellplan.llm.frames import cut, text_struct
 
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published"
+    " by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+SOURCE_AND_BINARY = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+
+
+def _gnu(name: str, version: str, short: str) -> list[str]:
+    return [
+        f"This work is licensed under the {name}, version {version}.",
+        f"{name} Version {version}",
+        GNU_HEADER.format(name, version),
+        f"Licensed under the {short} {version}.",
+    ]
+
+
+def _creative_commons(short: str, name: str, version: str) -> list[str]:
+    return [f"Licensed under CC {short} {version}.", f"Creative Commons {name} {version} International"]
+
+
 # Usual notices and opening lines of the licences, by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "AGPL"),
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", SOURCE_AND_BINARY],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Licensed under the BSD 3-Clause License.",
+        SOURCE_AND_BINARY,
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution", "4.0"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial", "4.0"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "4.0"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "4.0"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives", "4.0"),
+    "CC-BY-SA-3.0": [*_creative_commons("BY-SA", "Attribution-ShareAlike", "3.0"), "Attribution-ShareAlike 3.0 Unported"],
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike", "4.0"),
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons CC0 1.0 Universal"],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0.", "Eclipse Public License - v 2.0"],
+    "GPL-2.0": _gnu("GNU General Public License", "2", "GPL"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "GPL"),
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted",
     ],
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "LGPL"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "LGPL"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "LGPL"),
     "MIT": [
         "Released under the MIT License.",
         "The MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+        " associated documentation files (the Software), to deal",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
+        " was not distributed with this file, You can obtain one at",
         "Mozilla Public License Version 2.0",
     ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
+# Words that tell licences of one family apart, by how they are written.
+VARIANTS = {
+    "lesser": "lesser", "lgpl": "lesser", "library": "library", "affero": "affero", "agpl": "affero",
+    "nc": "nc", "noncommercial": "nc", "sa": "sa", "sharealike": "sa", "nd": "nd", "noderivatives": "nd", "noderivs": "nd",
+}
+FAMILIES = {"GPL": {"lesser", "library", "affero"}, "CC-": {"nc", "sa", "nd"}}
+VERSION = re.compile(
+    r"(?:\b(?:version|v|licen[sc]e|by|n[cd]|sa|cc0|attribution|noncommercial|sharealike|noderivatives|noderivs|bsd|mpl|epl)"
+    r"|gpl)[\s(,.v-]*([0-9]+(?:\.[0-9]+)?)"
+)
+SIGNS = re.compile(r"licen[sc]e|gpl|permission|permitted|redistribut|unencumbered|creative commons|\bcc\b|attribution|mozilla|\bcc0")
+RUN = 5
+WRAPPED = 200
 WORD = re.compile(r"[0-9a-z]+")
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
 ENOUGH = 0.75
@@ -68,8 +126,48 @@ def _vector(line: str, weights: dict[str, float], rare: float) -> dict[str, floa
     return {t: v / length for t, v in terms.items()} if length else {}
 
 
+def _particulars(name: str, run: str) -> tuple[set[str], set[str]]:
+    """Variant words of the licence's family in ``run``, and the versions it states."""
+    family = next((words for part, words in FAMILIES.items() if part in name), set())
+    variants = {VARIANTS[w] for w in WORD.findall(run) if w in VARIANTS} & family
+    return variants, {v.removesuffix(".0") for v in VERSION.findall(run)}
+
+
+def _agree(name: str, notice: str, run: str, text: str) -> bool:
+    """Whether ``run`` names the variant and version of ``notice``.
+
+    The BSD licences open alike; only the one with three clauses speaks of endorsing.
+    """
+    if notice == SOURCE_AND_BINARY.lower():
+        return ("endorse" in text) == (name == "BSD-3-Clause")
+    variants, versions = _particulars(name, notice)
+    found, stated = _particulars(name, run)
+    return found == variants and versions <= stated
+
+
+def _runs(text: str) -> set[str]:
+    """Lines with a sign of a licence, alone and joined with up to ``RUN`` - 1 neighbours.
+
+    Lines longer than ``WRAPPED`` characters are not wrapped and stand alone.
+    """
+    if not SIGNS.search(text):
+        return set()
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    signs = [bool(SIGNS.search(line)) for line in lines]
+    runs = set()
+    for start in range(len(lines)):
+        if not any(signs[start : start + RUN]):
+            continue
+        for end in range(start + 1, min(start + RUN, len(lines)) + 1):
+            if end > start + 1 and max(len(lines[start]), len(lines[end - 1])) > WRAPPED:
+                break
+            if any(signs[start:end]):
+                runs.add("\n".join(lines[start:end]))
+    return runs
+
+
 def licence_notice(text: Column, weights: dict[str, float]) -> Column:
-    """``license`` and ``score`` of the best line of each text, null below ``ENOUGH``.
+    """``license`` and ``score`` of the best run of lines of each text, null below ``ENOUGH``.
 
     Ties go to the licence that comes first by name, so a result never depends on order.
     """
@@ -77,24 +175,25 @@ def licence_notice(text: Column, weights: dict[str, float]) -> Column:
 
     def scanner():
         templates = [
-            (name, _vector(n.lower(), weights, rare)) for name, ns in sorted(NOTICES.items()) for n in ns
+            (name, n.lower(), _vector(n.lower(), weights, rare)) for name, ns in sorted(NOTICES.items()) for n in ns
         ]
         listed: dict[str, list[tuple[int, float]]] = {}
-        for i, (_, vector) in enumerate(templates):
+        for i, (_, _, vector) in enumerate(templates):
             for term, value in vector.items():
                 listed.setdefault(term, []).append((i, value))
 
         def scan(value: str) -> tuple:
             best = (0.0, 0)
-            for line in set(value.lower().split("\n")):
-                if listed.keys().isdisjoint(line.replace(",", " ").replace(".", " ").replace("-", " ").split()):
-                    continue
+            lowered = value.lower()
+            for run in _runs(lowered):
                 cosines: dict[int, float] = {}
-                for term, weight in _vector(line, weights, rare).items():
+                for term, weight in _vector(run, weights, rare).items():
                     for i, other in listed.get(term, ()):
                         cosines[i] = cosines.get(i, 0.0) + weight * other
                 for i, cosine in cosines.items():
-                    best = max(best, (round(cosine, 9), -i))
+                    match = (round(cosine, 9), -i)
+                    if cosine >= ENOUGH and match > best and _agree(*templates[i][:2], run, lowered):
+                        best = match
             return (templates[-best[1]][0], best[0]) if best[0] >= ENOUGH else (None, None)
 
         return scan
