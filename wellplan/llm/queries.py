@@ -9,7 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellplan.llm import decontaminate, main_text, pii, secrets, simhash, toxicity, vector_links
+from wellplan.llm import (
+    decontaminate,
+    main_text,
+    pii,
+    ranked_search,
+    repetition,
+    resampling,
+    secrets,
+    simhash,
+    toxicity,
+    vector_links,
+)
 from wellplan.llm.byte_bpe import read_ranks, shared_coder
 from wellplan.llm.frames import cut, text_struct
 from wellplan.llm.unigram import UnigramCounter, read_pieces
@@ -148,3 +159,34 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     spans = pii.personal_data_spans(F.col("text")).alias("spans")
     found = _table(spark, tables, "documents").select("doc_id", spans)
     return found.select("doc_id", *_span_columns(("email", "ip", "card", "phone")))
+
+
+def search_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    found = ranked_search.best_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def judge_repetition(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document repeats itself, and whether it passes the quality rules.
+
+    Documents under 50 words, or with over half their words in repeated runs of three, fail
+    the base rules; ``kept`` also asks for the published limits on longer repeats.
+    """
+    measured = _table(spark, tables, "documents").select("doc_id", repetition.repetition(F.col("text")).alias("m"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (
+        measured.withColumn("repetitive", repetition.repeats_too_much(F.col("m")))
+        .select("doc_id", "m.*", "repetitive")
+        .withColumn("base_failed", failed)
+        .select(
+            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+            (~F.col("base_failed") & ~F.col("repetitive")).alias("kept"), "dup_line_chars", "dup_run_chars",
+        )
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    drawn = resampling.resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return drawn.withColumnRenamed("doc", "doc_id")
