@@ -77,11 +77,11 @@ def test_search_of_empty_tables_finds_nothing(spark):
     assert ranked_search.best_documents(docs, items.limit(0)).collect() == []
 
 
-def _inside(words, run):
+def _inside(words, run, first=0):
     places = {}
     for at in range(len(words) - run + 1):
         places.setdefault(tuple(words[at : at + run]), []).append(at)
-    return {at + i for group in places.values() if len(group) > 1 for at in group for i in range(run)}
+    return {at + i for group in places.values() if len(group) > 1 for at in group[first:] for i in range(run)}
 
 
 def test_repetition_equals_plain_counting(spark):
@@ -100,16 +100,16 @@ def test_repetition_equals_plain_counting(spark):
             len(_inside(words, 3)),
             sum(len(re.sub("[\x20\x09-\x0d]", "", line)) for line in repeated),
         )
-        assert got["dup_run_chars"] == [sum(len(words[i]) for i in _inside(words, run)) for run in repetition.RUNS]
+        assert got["dup_run_chars"] == [sum(len(words[i]) for i in _inside(words, run, 1)) for run in repetition.RUNS]
 
 
 def test_rules_reject_repeats_and_keep_prose(spark):
     prose = " ".join(f"w{i % 97}x{i % 89}" for i in range(400))
     boiler = "\n".join(["Click here to read more"] * 60)
-    rows = [(0, prose), (1, prose + "\n" + boiler), (2, None), (3, " ".join([prose[:900]] * 2))]
+    rows = [(0, prose), (1, prose + "\n" + boiler), (2, None), (3, " ".join([prose[:900]] * 2)), (4, prose + prose[:90])]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     verdict = repetition.repeats_too_much(repetition.repetition(docs["text"]))
-    assert dict(docs.select("doc_id", verdict).collect()) == {0: False, 1: True, 2: False, 3: True}
+    assert dict(docs.select("doc_id", verdict).collect()) == {0: False, 1: True, 2: False, 3: True, 4: False}
 
 
 def _features(text):

@@ -3,7 +3,8 @@
 Words become numbers, and a rolling hash turns every run of n words into one value, for
 several n in one sweep.  Values that occur twice mark their words, so the measure is the
 number of characters inside repeated runs, however the runs overlap.  Repeated lines are
-measured the same way.
+measured the same way.  The first occurrence is what a text says once, so limits apply to the
+copies after it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class RepetitionLimits:
     """Largest share of a text's word characters that may repeat.
 
-    ``runs`` maps a number of words to the share inside repeated runs of that many; the
+    ``runs`` maps a number of words to the share inside copies of earlier runs of that many; the
     values are those published for large web corpora.
     """
 
@@ -45,12 +46,21 @@ def _scattered(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def repeated_words(numbers: np.ndarray, runs: tuple[int, ...]) -> dict[int, np.ndarray]:
-    """For each length in ``runs``, which words lie in a run of that many found twice or more."""
-    own = _scattered(numbers)
-    found = {run: np.zeros(len(numbers), bool) for run in runs}
+def _covered(starts: np.ndarray, run: int, total: int) -> np.ndarray:
+    """Which of ``total`` words lie in a run that begins at one of ``starts``."""
+    edges = np.zeros(total + 1, np.int32)
+    edges[starts] += 1
+    edges[starts + run] -= 1
+    return np.cumsum(edges[:-1]) > 0
+
+
+def repeated_words(numbers: np.ndarray, runs: tuple[int, ...]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length in ``runs``, which words lie in a run of that many found twice or more:
+    in a copy of an earlier run, and in any of its occurrences, the first included."""
+    own, total = _scattered(numbers), len(numbers)
+    found = {run: (np.zeros(total, bool),) * 2 for run in runs}
     rolling = own
-    for run in range(1, min(max(runs), len(numbers) - 1) + 1):
+    for run in range(1, min(max(runs), total - 1) + 1):
         if run > 1:
             rolling = rolling[:-1] * _FACTOR + own[run - 1 :]
         if run not in found:
@@ -59,11 +69,8 @@ def repeated_words(numbers: np.ndarray, runs: tuple[int, ...]) -> dict[int, np.n
         same = rolling[order[1:]] == rolling[order[:-1]]
         if not same.any():
             break
-        starts = np.zeros(len(numbers) + 1, np.int32)
-        twice = np.union1d(order[1:][same], order[:-1][same])
-        starts[twice] += 1
-        starts[twice + run] -= 1
-        found[run] = np.cumsum(starts[:-1]) > 0
+        later = order[1:][same]
+        found[run] = _covered(later, run, total), _covered(np.union1d(later, order[:-1][same]), run, total)
     return found
 
 
@@ -76,7 +83,8 @@ def measure(text: str, runs: tuple[int, ...] = RUNS) -> tuple:
     ``dup_line_chars`` and ``dup_run_chars``, one count for each of ``runs``.
 
     Words are what ASCII white space separates.  A line repeats if it has a word and equals an
-    earlier line; ``n_repeat_words`` counts the words in runs of three found twice or more.
+    earlier line; ``n_repeat_words`` counts the words in runs of three found twice or more, the
+    first included, and ``dup_run_chars`` leaves the first out.
     """
     data = text.encode("utf-8", "replace")
     words = data.split()
@@ -97,9 +105,9 @@ def measure(text: str, runs: tuple[int, ...] = RUNS) -> tuple:
         int(lengths.sum()),
         symbols,
         lines,
-        int(repeated[BASE_RUN].sum()),
+        int(repeated[BASE_RUN][1].sum()),
         line_chars,
-        [int(lengths[repeated[run]].sum()) for run in runs],
+        [int(lengths[repeated[run][0]].sum()) for run in runs],
     )
 
 

@@ -56,7 +56,7 @@ class FrequentFeatures:
 def _count_frequent(most: int):
     """Per task: its most frequent words and pairs with their counts.
 
-    Counts are cut back to the larger half whenever ``4 * most`` features are held.
+    Whenever ``4 * most`` features are held, those counted no more than the median are forgotten.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,19 +64,22 @@ def _count_frequent(most: int):
         for batch in batches:
             for text in batch["text"].to_pylist():
                 words = plain_words(text or "")
-                for held, features in zip(counts, (words, zip(words, words[1:]))):
+                for held, features in zip(counts, (words, map(b" ".join, zip(words, words[1:])))):
                     held.update(features)
                     if len(held) > 4 * most:
-                        kept = dict(held.most_common(2 * most))
+                        median = sorted(held.values())[len(held) // 2]
+                        kept = {feature: count for feature, count in held.items() if count > median}
                         held.clear()
                         held.update(kept)
-        top = [((word,), count) for word, count in counts[0].most_common(most)] + counts[1].most_common(most)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "feature": pa.array([list(words) for words, _ in top], pa.list_(pa.binary())),
-                "count": pa.array([count for _, count in top], pa.int64()),
-            }
-        )
+        for size, held in enumerate(counts, 1):
+            top = dict(held.most_common(most))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "size": pa.array([size] * len(top), pa.int32()),
+                    "feature": pa.array(top.keys(), pa.binary()),
+                    "count": pa.array(top.values(), pa.int64()),
+                }
+            )
 
     return run
 
@@ -85,16 +88,16 @@ def frequent_features(
     texts: DataFrame, buckets: int = BUCKETS, words: int = FREQUENT_WORDS, pairs: int = FREQUENT_PAIRS
 ) -> FrequentFeatures:
     """Tables of the most frequent words and pairs of all rows of ``texts``."""
-    counted = texts.mapInArrow(_count_frequent(max(words, pairs)), "feature array<binary>, count long")
-    totals = counted.groupBy("feature").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(_count_frequent(max(words, pairs)), "size int, feature binary, count long")
+    totals = cut(counted.groupBy("size", "feature").agg(F.sum("count").alias("count")))
 
-    def top(size: int, most: int) -> list[list[bytes]]:
-        rows = totals.where(F.size("feature") == size).orderBy(F.desc("count"), "feature").limit(most)
-        return [[bytes(word) for word in row["feature"]] for row in rows.select("feature").collect()]
+    def top(size: int, most: int) -> list[bytes]:
+        rows = totals.where(F.col("size") == size).orderBy(F.desc("count"), "feature").limit(most)
+        return [bytes(row["feature"]) for row in rows.collect()]
 
     return FrequentFeatures(
-        {word: crc32(word) for (word,) in top(1, words)},
-        {(a, b): crc32(a + b" " + b) % buckets for a, b in top(2, pairs)},
+        {word: crc32(word) for word in top(1, words)},
+        {tuple(pair.split()): crc32(pair) % buckets for pair in top(2, pairs)},
         buckets,
     )
 
