@@ -141,3 +141,8 @@ def normalize_name(raw: str, csv_names: bool = True) -> str:
     name = name.replace("/", "_")
     name = name.replace("%", "")
     return name.lower()
+
+
+def header_name(c: str | Column) -> Column:
+    """:func:`normalize_name` with ``csv_names``, as an expression over a column of headers."""
+    return F.lower(F.regexp_replace(col_of(c), "[^A-Za-z0-9_]", "_"))

@@ -1,29 +1,27 @@
 """Order-dependent operators: gap-free numbering, per-group positions, sorts, first n,
 and running maxima.
 
-A plain ``row_number()`` over an unpartitioned window moves the whole table into one
-task.  Here the table is range-partitioned on the full sort key (sampled bounds, so a
-hot leading key is split across many partitions), sorted within each partition and
-tagged with its partition and position.  Per-partition counts form a table of at most
-``spark.sql.shuffle.partitions`` rows; their running sum is broadcast back as offsets.
-The tagged table is written once to shared scratch storage so both reads see the same
-partition ids.
+A plain ``row_number()`` over an unpartitioned window moves the whole table into one task.
+Here the sort keys alone are range-partitioned first (sampled bounds, so a hot leading key is
+split across many partitions), which gives the first key and the row count of every range: a
+table of at most ``spark.sql.shuffle.partitions`` rows.  With these bounds fixed, each row's
+range follows from its key, so the full rows are shuffled and sorted once, and a row's number
+is its place in its range plus the rows of the ranges before.  No copy of the table is
+written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from wellplan.runtime import materialize
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 _B = "_wp_part"
-_I = "_wp_pos"
-_C = "_wp_cnt"
-_M = "_wp_first"
-_O = "_wp_off"
+_K = "_wp_key"
 
 
 def sort_key(c: str | Column) -> Column:
@@ -39,50 +37,80 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _comparable(order_by: Sequence[str]) -> Column:
+    """A struct that compares like the columns sort: ascending, nulls last."""
+    parts = [(F.col(c).isNull().alias(f"absent{i}"), F.col(c).alias(f"value{i}")) for i, c in enumerate(order_by)]
+    return F.struct(*[column for pair in parts for column in pair])
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Ranges of a table's sort keys in order.  Rows with equal keys are in the same range."""
+
+    order_by: tuple[str, ...]
+    # How many rows come before each range, and in all.
+    before: list[int]
+    rows: int
+    # The same as one array for Spark, with the ``first`` key of each range.
+    starts: Column
+
+    def find(self, df: DataFrame, out: str) -> DataFrame:
+        """``df`` with the place of each row's range, by binary search among the first keys."""
+        found = df.withColumns({_K: _comparable(self.order_by), out: F.lit(0)})
+        step = 1 << max(0, len(self.before) - 1).bit_length()
+        while step := step >> 1:
+            middle = F.col(out) + F.lit(step)
+            later = F.get(self.starts, middle)["first"] <= F.col(_K)
+            found = found.withColumn(out, F.when(later, middle).otherwise(F.col(out)))
+        return found.drop(_K)
+
+
+def key_ranges(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> KeyRanges:
+    """Cut the sort keys of ``df`` into even ranges, reading and shuffling only the keys."""
+    keys = df.select(*order_by).repartitionByRange(_partitions(df, partitions), *map(sort_key, order_by))
+    sizes = (
+        keys.withColumns({_B: F.spark_partition_id(), _K: _comparable(order_by)})
+        .groupBy(_B)
+        .agg(F.min(_K).alias("first"), F.count(F.lit(1)).alias("rows"))
+        .orderBy("first")
+    )
+    ranges = sizes.collect()
+    before = [0, *accumulate(r["rows"] for r in ranges)]
+    total = before.pop()
+    item = StructType([sizes.schema["first"]]).add("before", LongType())
+    starts = [(r["first"], b) for r, b in zip(ranges, before, strict=True)]
+    table = df.sparkSession.createDataFrame([(starts,)], StructType().add("starts", ArrayType(item)))
+    return KeyRanges(tuple(order_by), before, total, table.scalar())
+
+
+def _number(df: DataFrame, ranges: KeyRanges, out: str, start: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(_B).orderBy(*map(sort_key, ranges.order_by)))
+    number = (F.get(ranges.starts, F.col(_B))["before"] + place + F.lit(start - 1)).cast("long")
+    found = ranges.find(df, _B).repartitionById(max(1, len(ranges.before)), _B)
+    return found.withColumn(out, number).drop(_B)
+
+
 def global_row_number(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     out: str = "n",
     start: int = 1,
     partitions: int | None = None,
-    repeats: str | None = None,
 ) -> DataFrame:
     """Number all rows ``start .. start + N - 1`` in ``order_by`` order without gaps.
 
-    The key should be unique; among equal keys the numbers are gap-free but arbitrary.
-    With ``repeats`` (``order_by`` given as column names) each row also gets the number
-    of rows sharing its key, computed inside the range partitions without another shuffle.
+    The key should be unique; among equal keys the numbers are gap-free but arbitrary.  The
+    rows come back in order: sorted within each partition, and partition after partition.
+    ``df`` is read for its keys first and then as a whole, so it must give the same rows both
+    times.
     """
-    keys = [sort_key(c) for c in order_by]
-    p = _partitions(df, partitions)
-    ranged = df.repartitionByRange(p, *keys)
-    if repeats is not None:
-        names = [c for c in order_by if isinstance(c, str)]
-        if len(names) != len(order_by):
-            raise ValueError("repeats needs the order given as column names")
-        ranged = ranged.withColumn(repeats, F.count(F.lit(1)).over(Window.partitionBy(*names)))
-    tagged = (
-        ranged.sortWithinPartitions(*keys)
-        .withColumns({_B: F.spark_partition_id(), _I: F.monotonically_increasing_id()})
-    )
-    stored = materialize(tagged, "numbered")
-    sizes = stored.groupBy(_B).agg(F.count(F.lit(1)).alias(_C), F.min(_I).alias(_M))
-    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _B, _M, F.coalesce(F.sum(_C).over(before), F.lit(0)).alias(_O)
-    )
-    # At most one row per range partition: the broadcast is bounded by ``p``.
-    return (
-        stored.join(F.broadcast(offsets), _B)
-        .withColumn(out, (F.col(_O) + F.col(_I) - F.col(_M) + F.lit(start)).cast("long"))
-        .drop(_B, _I, _M, _O)
-    )
+    return _number(df, key_ranges(df, order_by, partitions), out, start)
 
 
 def group_row_number(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     out: str = "pos",
     numbered: str | None = None,
 ) -> DataFrame:
@@ -113,12 +141,16 @@ def stable_sort(df: DataFrame, keys: Sequence[str | Column], position: str = "_o
     return df.orderBy(*[sort_key(k) for k in keys], F.col(position).asc())
 
 
-def first_n(df: DataFrame, order_by: Sequence[str | Column], n: int, out: str = "pos") -> DataFrame:
+def first_n(df: DataFrame, order_by: Sequence[str], n: int, out: str = "pos") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their place ``1..n``.
 
-    The table is numbered over all tasks and filtered, so no task gathers ``n`` rows.
+    Only the key ranges that hold them are shuffled and sorted.
     """
-    return global_row_number(df, [sort_key(c) for c in order_by], out=out).filter(F.col(out) <= n)
+    ranges = key_ranges(df, order_by)
+    used = sum(before < n for before in ranges.before)
+    if used < len(ranges.before):
+        df = df.where(_comparable(order_by) < F.get(ranges.starts, F.lit(used))["first"])
+    return _number(df, ranges, out, start=1).filter(F.col(out) <= n)
 
 
 def running_max_before(

@@ -71,8 +71,8 @@ def anti_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def zip_join(
     left: DataFrame,
     right: DataFrame,
-    left_order: Sequence[str | Column],
-    right_order: Sequence[str | Column],
+    left_order: Sequence[str],
+    right_order: Sequence[str],
     out: str = "n",
     how: str = "left",
 ) -> DataFrame:
