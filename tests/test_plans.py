@@ -144,9 +144,16 @@ def _single_partition_feeders(df) -> list[str]:
     return [_first_real_child(e).nodeName() for e in singles]
 
 
-def test_numbering_moves_only_partition_counts_to_one_partition(spark, sf001):
-    feeders = _single_partition_feeders(queries.name_wells(spark, sf001))
-    assert feeders and all(f in _BOUNDED for f in feeders)
+def test_numbering_sorts_the_rows_once_and_stores_no_copy(spark, sf001):
+    numbered = queries.number_properties_by_key(spark, sf001)
+    nodes = [n.nodeName() for n in _physical_nodes(numbered._jdf.queryExecution().executedPlan())]
+    assert nodes.count("Exchange") == 1 and nodes.count("Sort") == 1
+    assert all("property_master" in path for path in numbered.inputFiles())
+
+
+def test_the_default_key_reaches_the_scan(spark, sf001):
+    plan = queries.property_point_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(propnum," in plan
 
 
 def test_a_plain_window_over_the_table_is_caught(spark, sf001):

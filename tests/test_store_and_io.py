@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
+from wellplan import queries
 from wellplan.plans import jobs
 from wellplan.sources.csv import csv_export, csv_scan, read_back_text
 from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
-from wellplan.sources.store import pending_stages, read_stored, recover_table, replace_table
+from wellplan.sources.store import pending_stages, read_stored, recover_table, replace_table, retired_versions
+from wellplan.sources.tables import read_properties
 
 
 class Stop(RuntimeError):
@@ -72,6 +74,26 @@ def test_replace_from_itself_keeps_the_rows(spark, scratch_dir):
     assert _rows(read_stored(spark, target)) == [(1, "A")]
 
 
+def test_readers_see_the_replaced_property_table(spark, sf0001, scratch_dir):
+    target = os.path.join(scratch_dir, "property_master.parquet")
+    read_properties(spark, sf0001).write.parquet(target)
+    replace_table(read_properties(spark, scratch_dir).withColumn("lease", F.lit("new")), target)
+    assert [r.lease for r in queries.fetch_property_table(spark, scratch_dir).select("lease").distinct().collect()] == ["new"]
+
+
+def test_versions_do_not_pile_up(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "table")
+    left = os.path.join(f"{target}.versions", "0000000001")
+    spark.range(1).write.parquet(f"{left}/data")
+    open(f"{left}/_CURRENT", "w").close()
+    for rows in range(2, 7):
+        replace_table(spark.range(rows), target)
+    assert read_stored(spark, target).count() == 6
+    # The version before the current one stays for its readers, and another run's is only listed.
+    assert sorted(os.listdir(f"{target}.versions")) == ["0000000001", "0000000005", "0000000006"]
+    assert retired_versions(spark, target) == [left]
+
+
 @pytest.mark.parametrize("ordered_files", [True, False])
 def test_csv_round_trip_keeps_text(spark, scratch_dir, ordered_files):
     # Made-up cells with commas, quotes, surrounding spaces, Unicode and nulls.

@@ -216,4 +216,4 @@ def build_curve_lookup(parameters: DataFrame, catalog: DataFrame) -> DataFrame:
     complete rows only."""
     entries = catalog.select("lease", "id", "tc_name")
     joined = parameters.join(entries, "lease", "inner").select(*LOOKUP_COLUMNS)
-    return joined.na.drop(how="any")
+    return drop_incomplete(joined)

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wellplan.operators.cleaning import drop_incomplete, normalize_columns, split_incomplete
-from wellplan.plans import curves, properties, wells
+from wellplan.plans import curves, properties, revisions, wells
 from wellplan.plans.reports import quarantine
 from wellplan.sources.csv import csv_export, read_back_text, read_export_csv
 from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
 from wellplan.sources.store import StepHook, current_path, recover_table, replace_table
 from wellplan.sources.tables import (
+    CURVE_EXPORTS,
     INVENTORY_SCHEMA,
     PROPERTY_DATES,
     PROPERTY_SCHEMA,
     SEGMENT_SCHEMA,
+    later_inventory,
+    later_segments,
     spread,
 )
 
@@ -196,6 +199,16 @@ def export_wells_csv(placed: DataFrame, path: str) -> DataFrame:
     return back.withColumn("idx", F.col("idx").cast("long"))
 
 
+def stored_properties(spark: SparkSession, store: str, first: str | None = None) -> DataFrame:
+    """The property table at ``store`` to start an update from (``first`` before there is one).
+
+    A replace that stopped after its new version was complete is finished first.
+    """
+    if recover_table(spark, store):
+        log.info("finished an interrupted replace of %s from its staged copy", store)
+    return spark.read.schema(PROPERTY_SCHEMA).parquet(current_path(spark, store) or first or store)
+
+
 def run_property_update(
     spark: SparkSession,
     inputs: Inputs,
@@ -210,16 +223,24 @@ def run_property_update(
     the same slots), so running it on the stored result changes nothing.  When
     ``store`` does not exist yet it starts from ``inputs.properties``.
     """
-    recovered = recover_table(spark, store)
-    if recovered:
-        log.info("finished an interrupted replace of %s from its staged copy", store)
-    source = current_path(spark, store) or inputs.properties
-    props = spark.read.schema(PROPERTY_SCHEMA).parquet(source)
-    raw = read_export(spark, inputs.inventory, INVENTORY_SCHEMA)
+    first = current_path(spark, inputs.properties) or inputs.properties
+    props = stored_properties(spark, store, first)
+    inventory = read_export(spark, inputs.inventory, INVENTORY_SCHEMA)
     tables = build_curve_tables_job(spark, inputs.briscoe, inputs.galvan, out_dir)
-    placed = write_placed_wells(raw, tables.catalog, props, out_dir)
-    updated = properties.update_properties(props, placed)
-    return replace_table(updated, store, hook=hook)
+    return place_and_replace(inventory, tables, props, store, out_dir, hook)
+
+
+def place_and_replace(
+    inventory: DataFrame,
+    tables: CurveTables,
+    props: DataFrame,
+    store: str,
+    out_dir: str,
+    hook: StepHook | None = None,
+) -> DataFrame:
+    """Write the inventory's wells into ``props`` and make that the table at ``store``."""
+    placed = write_placed_wells(inventory, tables.catalog, props, out_dir)
+    return replace_table(properties.update_properties(props, placed), store, hook=hook)
 
 
 def write_placed_wells(inventory: DataFrame, catalog: DataFrame, props: DataFrame, out_dir: str) -> DataFrame:
@@ -263,6 +284,45 @@ def plan_wells_into_properties(
     return stored
 
 
+# ---------------------------------------------------------------- later rounds
+
+
+def plan_later_round(spark: SparkSession, records: DataFrame, store: str, out_dir: str) -> DataFrame:
+    """The whole update once more, with the wells and curves of raw export ``records``.
+
+    It starts from the table the last update left at ``store`` and replaces it.
+    """
+    props = stored_properties(spark, store)
+    segments = [later_segments(records, export) for export, _ in CURVE_EXPORTS]
+    tables = write_curve_tables(*segments, out_dir)
+    return place_and_replace(later_inventory(records), tables, props, store, out_dir)
+
+
+def refresh_curve_tables(stored: CurveTables, records: DataFrame, out_dir: str) -> CurveTables:
+    """Add the curves of raw export ``records`` to the stored catalog and lookup, both written anew."""
+    segments = [later_segments(records, export) for export, _ in CURVE_EXPORTS]
+    parameters = curves.extract_curve_parameters(*segments)
+    catalog, later = revisions.refresh_catalog(stored.catalog, curves.build_curve_catalog(*segments))
+    catalog = write_parquet(catalog, f"{out_dir}/curve_catalog")
+    later_lookup = curves.build_curve_lookup(parameters, later)
+    lookup = write_parquet(revisions.refresh_lookup(stored.lookup, later_lookup), f"{out_dir}/curve_lookup")
+    return CurveTables(catalog, parameters, lookup)
+
+
+def revise_planned_scenarios(
+    spark: SparkSession, records: DataFrame, placed: DataFrame, tables: CurveTables, store: str, out_dir: str
+) -> DataFrame:
+    """Put the wells of raw export ``records`` into the table at ``store`` and replace it.
+
+    ``placed`` are the wells in the table and ``tables`` the curves they refer to, which are
+    refreshed with those of the records.  See :func:`wellplan.plans.revisions.revise_scenarios`.
+    """
+    props = stored_properties(spark, store)
+    catalog = refresh_curve_tables(tables, records, out_dir).catalog
+    new = wells.build_wells(later_inventory(records))
+    return replace_table(revisions.revise_scenarios(props, placed, new, catalog), store)
+
+
 # ---------------------------------------------------------------- from CSV exports and a database
 
 

@@ -16,6 +16,7 @@ from wellplan.operators.numbering import first_n, global_row_number
 from wellplan.operators.relational import lookup_first, update_from
 from wellplan.plans.rules import PROPERTY_RULES, PropertyRules
 from wellplan.plans.wells import WELL_COLUMNS
+from wellplan.runtime import materialize_counted
 
 PLACED_COLUMNS = [
     "scenario", "scenario_uid", "tc_name", "reservoir", "zone", "tc_region", "tc_sub", "h2s",
@@ -50,16 +51,9 @@ def match_wells_to_curves(wells: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def numbered_slots(properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
-    """Free slots numbered 1..S in ascending binary key order, each checked to have a
-    present, unrepeated key."""
-    slots = properties.filter(is_slot(rules)).select("propnum")
-    numbered = global_row_number(slots, ["propnum"], out="n", repeats="_wp_copies")
-    ok = F.col("propnum").isNotNull() & (F.col("_wp_copies") == 1)
-    message = F.concat(F.lit("slot key is missing or repeated: "), F.coalesce(F.col("propnum"), F.lit("null")))
-    # The check is part of the key itself, so no filter the optimizer infers from a later
-    # join on the key can drop a bad row before it is checked.
-    key = F.when(ok, F.col("propnum")).otherwise(F.raise_error(message))
-    return numbered.select("n", key.alias("PROPNUM"))
+    """Free slots numbered 1..S in ascending binary key order; see :func:`check_slots`."""
+    slots = properties.filter(is_slot(rules)).select(F.col("propnum").alias("PROPNUM"))
+    return global_row_number(slots, ["PROPNUM"], out="n")
 
 
 def first_free_slots(properties: DataFrame, n: int = 1000, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
@@ -68,8 +62,8 @@ def first_free_slots(properties: DataFrame, n: int = 1000, rules: PropertyRules
     return first_n(slots, ["propnum"], n, out="pos").select("pos", "propnum")
 
 
-def check_slots(wells: DataFrame, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> None:
-    """Stop the job when slots are fewer than wells or a slot key is missing or repeated.
+def check_slots(wells: int, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> None:
+    """Stop the job when slots are fewer than ``wells`` or a slot key is missing or repeated.
 
     Runs before any pairing, so it holds whichever columns of the result are read later.
     """
@@ -80,16 +74,16 @@ def check_slots(wells: DataFrame, properties: DataFrame, rules: PropertyRules =
     ).first()
     if slots["bad"] is not None:
         raise ValueError(f"slot key is missing or repeated: {slots['bad']}")
-    count = wells.count()
-    if slots["slots"] < count:
-        raise ValueError(f"fewer free property slots than wells: {slots['slots']} for {count}")
+    if slots["slots"] < wells:
+        raise ValueError(f"fewer free property slots than wells: {slots['slots']} for {wells}")
 
 
 def allocate_slots(matched: DataFrame, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
     """Give the well numbered n the n-th free slot; ``id`` becomes text and lateral and
     spacing become numbers (text that is no number gives null).  Fewer slots than
-    wells stops the job."""
-    check_slots(matched, properties, rules)
+    wells stops the job; the wells are counted while they are written to scratch storage."""
+    matched, count = materialize_counted(matched, "matched-wells")
+    check_slots(count, properties, rules)
     slots = numbered_slots(properties, rules)
     joined = matched.join(slots, "n", "left")
     message = F.concat(F.lit("fewer free property slots than wells; no slot for well "), F.col("lease"))

@@ -642,8 +642,6 @@ FROM placed"""
 
 PLAN_WELLS_INTO_PROPERTIES_SQL = UPDATE_PROPERTIES_SQL
 
-RERUN_PROPERTY_UPDATE_SQL = UPDATE_PROPERTIES_SQL
-
 _PROPERTY_VALUE_COLUMNS = [c.strip() for c in PROPERTY_COLUMNS.split(",")][1:]
 
 CHANGED_PROPERTY_ROWS_SQL = f"""WITH {PLACED_CTES},
@@ -658,8 +656,6 @@ SELECT * FROM d WHERE n_changed > 0"""
 
 FETCH_PROPERTY_TABLE_SQL = "SELECT * FROM property_master"
 
-REPLACE_PROPERTY_TABLE_SQL = FETCH_PROPERTY_TABLE_SQL
-
 CLASSIFY_PROPERTY_ROWS_SQL = """SELECT propnum, corp_ryder,
   CASE WHEN corp_ryder = 'RM' THEN 'slot' WHEN corp_ryder = 'NON_RM' THEN 'kept' ELSE 'other' END AS class
 FROM property_master"""

@@ -387,10 +387,11 @@ def slot_reuse_report(properties: DataFrame, placed: DataFrame, rules: PropertyR
 
 
 def property_point_lookup(properties: DataFrame, key: str | None = None, slot_flag: str = "RM") -> DataFrame:
-    """The key fields of one property, by its exact key (default: the first slot's key)."""
-    cols = ["propnum", "lease", "intan_cmpl", "intan_drl"]
-    if key is not None:
-        return properties.filter(F.col("propnum") == F.lit(key)).select(*cols)
-    first = properties.filter(F.col("corp_ryder") == slot_flag).agg(F.min("propnum").alias("_key"))
-    # One-row key table: a bounded broadcast.
-    return properties.join(F.broadcast(first), F.col("propnum") == F.col("_key")).select(*cols)
+    """The key fields of one property, by its exact key (default: the first slot's key).
+
+    The default key is looked up first, so the scan gets it as a literal to filter by.
+    """
+    if key is None:
+        slots = properties.filter(F.col("corp_ryder") == slot_flag)
+        key = slots.agg(F.min("propnum")).first()[0]
+    return properties.filter(F.col("propnum") == F.lit(key)).select("propnum", "lease", "intan_cmpl", "intan_drl")

@@ -19,18 +19,20 @@ from wellplan.operators.cleaning import (
     timestamps_first,
 )
 from wellplan.operators.numbering import global_row_number
-from wellplan.plans import curves, jobs, properties, reports, wells
+from wellplan.plans import curves, jobs, properties, reports, revisions, wells
 from wellplan.plans.rules import LABEL_RULES, WELL_RULES
 from wellplan.runtime import materialize, scratch_path
 from wellplan.sources.csv import read_back_text
-from wellplan.sources.store import read_stored, recover_table, replace_table
+from wellplan.sources.records import profile_records
 from wellplan.sources.tables import (
     BRISCOE,
     GALVAN,
     INVENTORY,
     PROPERTIES,
+    later_inventory,
     read_inventory,
     read_properties,
+    read_records,
     read_segments,
     table_path,
 )
@@ -385,16 +387,58 @@ def changed_property_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.changed_slots(read_properties(spark, tables_dir), _written_placed(spark, tables_dir))
 
 
+def _stored_copy(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """A copy of the stored property table that a job may replace."""
+    store = f"{folder}/property_table"
+    read_properties(spark, tables_dir).write.parquet(store)
+    return store
+
+
 def plan_wells_into_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job; the updated property table goes to a new store in scratch storage."""
+    """The whole job; it replaces a copy of the stored property table."""
     out = scratch_path(spark, "plan")
-    return jobs.plan_wells_into_properties(spark, _inputs(tables_dir), f"{out}/outputs", store=f"{out}/property_table")
+    store = _stored_copy(spark, tables_dir, out)
+    return jobs.plan_wells_into_properties(spark, _inputs(tables_dir), f"{out}/outputs", store=store)
+
+
+# ---------------------------------------------------------------- later rounds
+
+
+def profile_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw export file and column: header, name, missing and blank cells, and whether it holds numbers."""
+    return profile_records(read_records(spark, tables_dir))
+
 
+def planned_well_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells whose curve key a later round adds or drops, in the scenarios it revises."""
+    later = wells.well_rows(later_inventory(read_records(spark, tables_dir)))
+    return revisions.plan_changes(_recoded_rows(spark, tables_dir), wells.recode_subregions(later))
 
-def rerun_property_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The restartable update against a new store in scratch storage."""
-    out = scratch_path(spark, "rerun")
-    return jobs.run_property_update(spark, _inputs(tables_dir), f"{out}/property_table", f"{out}/outputs")
+
+def refresh_curve_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curve lookup after a later round's curves joined it, known curves keeping their ids."""
+    out = scratch_path(spark, "refresh-curves")
+    stored = jobs.write_curve_tables(*_exports(spark, tables_dir), f"{out}/stored")
+    return jobs.refresh_curve_tables(stored, read_records(spark, tables_dir), f"{out}/refreshed").lookup
+
+
+def replan_stored_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rounds in a row, each replacing the property table the one before left."""
+    out = scratch_path(spark, "replan")
+    store = _stored_copy(spark, tables_dir, out)
+    jobs.run_property_update(spark, _inputs(tables_dir), store, f"{out}/first")
+    return jobs.plan_later_round(spark, read_records(spark, tables_dir), store, f"{out}/second")
+
+
+def revise_planned_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The property table after a later round's wells took the place of their scenarios' earlier ones."""
+    out = scratch_path(spark, "revise")
+    store = _stored_copy(spark, tables_dir, out)
+    tables = jobs.write_curve_tables(*_exports(spark, tables_dir), f"{out}/first")
+    inventory, props = read_inventory(spark, tables_dir), read_properties(spark, tables_dir)
+    jobs.place_and_replace(inventory, tables, props, store, f"{out}/first")
+    placed = spark.read.parquet(f"{out}/first/wells_placed")
+    return jobs.revise_planned_scenarios(spark, read_records(spark, tables_dir), placed, tables, store, f"{out}/second")
 
 
 # ---------------------------------------------------------------- properties
@@ -431,11 +475,3 @@ def timestamps_first_properties(spark: SparkSession, tables_dir: str) -> DataFra
 def export_properties_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "properties-csv")
     return jobs.export_properties_csv(read_properties(spark, tables_dir), out)
-
-
-def replace_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identity replace of a copy of the property table that is already stored in scratch."""
-    store = f"{scratch_path(spark, 'replace')}/property_table"
-    read_properties(spark, tables_dir).write.parquet(store)
-    recover_table(spark, store)
-    return replace_table(read_stored(spark, store), store)

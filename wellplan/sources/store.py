@@ -11,7 +11,9 @@ Layout next to a table at ``T``::
     T.versions/<number>/_CURRENT   written once the data is complete
 
 Versions are numbered upwards, so a replaced version and every unfinished copy older than
-the current one are out of date for good.
+the current one are out of date for good.  The version before the current one stays for
+readers that are still at it.  Older ones are retired: a replace removes those that the same
+run wrote, and :func:`retired_versions` lists what earlier runs left for whoever cleans up.
 """
 
 from __future__ import annotations
@@ -20,10 +22,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellplan.runtime import path_exists
+from wellplan.runtime import path_exists, remove_own_path
 
 StepHook = Callable[[str], None]
 
+# Version folders written by this process.
+_written: set[str] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -64,6 +69,13 @@ def pending_stages(spark: SparkSession, target: str) -> list[str]:
     return pending
 
 
+def retired_versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders older than the version before the current one, oldest first."""
+    versions = _versions(spark, target)
+    switched = [i for i, version in enumerate(versions) if path_exists(spark, f"{version}/_CURRENT")]
+    return versions[: switched[-2]] if len(switched) > 1 else []
+
+
 def _switch_to(spark: SparkSession, version: str, hook: StepHook | None) -> None:
     if hook:
         hook("replacing")
@@ -91,8 +103,12 @@ def replace_table(df: DataFrame, target: str, hook: StepHook | None = None) -> D
     versions = _versions(spark, target)
     number = int(versions[-1].rpartition("/")[2]) + 1 if versions else 1
     version = f"{target.rstrip('/')}.versions/{number:010d}"
+    _written.add(version)
     df.write.mode("errorifexists").parquet(f"{version}/data")
     if hook:
         hook("staged")
     _switch_to(spark, version, hook)
+    for old in _written.intersection(retired_versions(spark, target)):
+        remove_own_path(spark, old)
+        _written.discard(old)
     return read_stored(spark, target)

@@ -8,6 +8,7 @@ in its export and is the order column for everything that depends on file order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -17,10 +18,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from wellplan.sources.records import read_export_records
+from wellplan.sources.store import current_path
+
 INVENTORY = "well_inventory"
 BRISCOE = "curve_segments_briscoe"
 GALVAN = "curve_segments_galvan"
 PROPERTIES = "property_master"
+EXPORT_RECORDS = "export_records"
 
 # Export names of the two curve sources, in the order their rows are combined.
 CURVE_EXPORTS = (("BRISCOE", BRISCOE), ("GALVAN", GALVAN))
@@ -64,6 +69,23 @@ SEGMENT_SCHEMA = _schema(
     ]
 )
 
+# The same exports as raw CSV files.  Times stay text there, and segment lines have four more
+# columns, which count when incomplete lines are dropped.
+RAW_INVENTORY_SCHEMA = StructType(
+    [StructField(f.name, StringType() if f.name == "edited_at" else f.dataType) for f in INVENTORY_SCHEMA]
+)
+RAW_SEGMENT_SCHEMA = StructType(
+    [
+        *SEGMENT_SCHEMA,
+        StructField("section", DoubleType()),
+        StructField("qualifier", StringType()),
+        StructField("phase", StringType()),
+        StructField("plot_scale", StringType()),
+    ]
+)
+# Header names that differ from the column they stand for.
+RAW_HEADERS = {"decline": "decline____"}
+
 PROPERTY_TEXT = [
     "propnum", "corp_ryder", "lease", "corp9", "corp10", "corp11", "corp12", "corp13",
     "corp14", "corp15", "team", "zone", "type_curve_region", "type_curve_subregion",
@@ -116,4 +138,22 @@ def read_segments(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PROPERTIES, PROPERTY_SCHEMA)
+    """The stored property table in its current version, whoever replaced it last."""
+    path = table_path(tables_dir, PROPERTIES)
+    return spark.read.schema(PROPERTY_SCHEMA).parquet(current_path(spark, path) or path)
+
+
+def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw CSV records of a later planning round."""
+    return spark.read.parquet(table_path(tables_dir, EXPORT_RECORDS))
+
+
+def later_inventory(records: DataFrame) -> DataFrame:
+    """The planned wells among the raw records of a later round."""
+    return read_export_records(records.where(F.col("export") == "wells"), RAW_INVENTORY_SCHEMA)
+
+
+def later_segments(records: DataFrame, export: str) -> DataFrame:
+    """The curve segments of ``export`` among the raw records of a later round."""
+    wanted = records.where(F.col("export") == export.lower())
+    return read_export_records(wanted, RAW_SEGMENT_SCHEMA, headers=RAW_HEADERS)

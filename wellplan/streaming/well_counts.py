@@ -3,8 +3,8 @@
 The stream cleans each arriving inventory row exactly like the batch job and adds the
 number of sour-gas branches it produces to its scenario's running total.  Totals live
 in the streaming state store under ``checkpoint``, so a restarted query continues from
-the last committed micro-batch and never counts a row twice.  Each micro-batch writes
-the complete totals to its own folder under ``sink``; readers take the newest one.
+the last committed micro-batch and never counts a row twice.  Each micro-batch appends the new
+totals of the scenarios it changed to ``sink``; readers take the newest total of each.
 There is no watermark: a late ``edited_at`` does not change which scenario a row counts
 toward, and the state holds one row per scenario.
 """
@@ -26,13 +26,13 @@ def scenario_well_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The totals written by the newest committed micro-batch (none before the first)."""
+    """The newest total of every scenario (none before the first micro-batch).
+
+    A micro-batch that was written twice, after a restart, gave the same totals both times.
+    """
     if not path_exists(spark, sink):
         return spark.createDataFrame([], "scenario string, wells long")
-    written = spark.read.parquet(sink)
-    newest = written.agg(F.max("epoch").alias("epoch"))
-    # One-row table of the newest epoch: a bounded broadcast.
-    return written.join(F.broadcast(newest), "epoch").select("scenario", "wells")
+    return spark.read.parquet(sink).groupBy("scenario").agg(F.max_by("wells", "epoch").alias("wells"))
 
 
 def run_scenario_well_counts(
@@ -58,10 +58,10 @@ def run_scenario_well_counts(
     counts = scenario_well_counts_stream(reader.parquet(source_dir))
 
     def write_totals(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(sink)
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_totals)
         .trigger(availableNow=True)
