@@ -66,15 +66,20 @@ class KeyRanges:
 
 
 def key_ranges(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> KeyRanges:
-    """Cut the sort keys of ``df`` into even ranges, reading and shuffling only the keys."""
-    keys = df.select(*order_by).repartitionByRange(_partitions(df, partitions), *map(sort_key, order_by))
+    """Cut the sort keys of ``df`` into even ranges, shuffling only the keys.
+
+    The keys are cached meanwhile, as Spark reads them twice: to sample the bounds, then to
+    deal them out.
+    """
+    keys = df.select(*order_by).persist()
     sizes = (
-        keys.withColumns({_B: F.spark_partition_id(), _K: _comparable(order_by)})
+        keys.repartitionByRange(_partitions(df, partitions), *map(sort_key, order_by))
+        .withColumns({_B: F.spark_partition_id(), _K: _comparable(order_by)})
         .groupBy(_B)
         .agg(F.min(_K).alias("first"), F.count(F.lit(1)).alias("rows"))
-        .orderBy("first")
     )
-    ranges = sizes.collect()
+    ranges = sorted(sizes.collect(), key=lambda r: r[_B])
+    keys.unpersist()
     before = [0, *accumulate(r["rows"] for r in ranges)]
     total = before.pop()
     item = StructType([sizes.schema["first"]]).add("before", LongType())
