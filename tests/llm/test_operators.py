@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -78,7 +79,7 @@ def test_secrets_copied_by_many_owners_are_examples(spark):
     shared, own = "password=Sample1234567", "token: 'q8Zt71LmXw30'"
     rows = [(i, f"x {shared} y", f"owner{i}") for i in range(3)] + [(9, f"{own} {shared}", "owner9"), (10, None, None), (11, "", "o")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
-    masked = {r.doc_id: r.text for r in secrets.mask_owned(docs, "doc_id", "text", "source", "lang").collect()}
+    masked = {r.doc_id: r.text for r in secrets.mask_owned(docs, "text", "source", "lang").collect()}
     assert masked == {0: f"x {shared} y", 1: f"x {shared} y", 2: f"x {shared} y", 9: f"[secret]' {shared}", 10: None, 11: ""}
 
 
@@ -108,11 +109,12 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_benchmark_windows_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [500_000, 7])
+def test_benchmark_windows_equal_brute_force(spark, block):
     texts = _random_texts(60, ["a ", "b ", "Ca-", "é\n"], 60)
     items = [(i, t) for i, t in enumerate([*_random_texts(8, ["a ", "b ", "ca "], 12, 8), "b", "", None, texts[3]])]
     docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
-    found = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), block=block)
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     for row in found.collect():
         words, hit, names = split([*texts, None][row.doc_id]), set(), set()
@@ -243,3 +245,60 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/LICENSE": "MIT", "a/x.py": "MIT", "a/b/COPYING": "Apache-2.0", "a/b/c/y.py": "Apache-2.0",
         "z/own.py": "CC-BY-NC-4.0", "z/none.py": None,
     }
+
+
+@pytest.mark.parametrize("opening", ['header class="entry-header"', 'div class="post-header"', 'div class="header"'])
+def test_titles_of_articles_stay(opening):
+    page = (
+        f"<div class='main-header'><p>Site name</p></div><article><{opening}><h1>A title</h1></{opening.split()[0]}>"
+        "<p>The text of this article is a good deal longer than its title, as it should be.</p></article>"
+    )
+    assert main_text.main_text(page).startswith("A title\n\nThe text")
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<!", "<!--", "<style>a ", "<a b='", "<"])
+def test_unfinished_markup_of_a_megabyte_takes_seconds(piece):
+    started = time.monotonic()
+    main_text.main_text("<p>One.</p>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("piece", ["eyJ", "eyJ.", "password ", "-----BEGIN ", "AKIA", "token=", "0"])
+def test_secrets_of_a_megabyte_take_seconds(piece):
+    started = time.monotonic()
+    spans = secrets.secret_candidates(piece * (1_000_000 // len(piece)))
+    secrets.redact("x" * 1_000_000, [(start, end) for _, start, end, _ in spans])
+    assert time.monotonic() - started < 20
+
+
+def test_secrets_are_masked_in_their_own_row(spark):
+    # Made-up credentials under null and repeated keys, and columns named like the helpers.
+    rows = [(None, "a password=Zk29vQpw81x"), (None, "token: Pq82mZx01Lr end"), (1, "x"), (1, "yy secret=Wq71nBv33Tz"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'s' source", "'l' lang", "1 secret_row", "2 n_chars")
+    masked = secrets.mask_owned(docs, "text", "source", "lang")
+    assert masked.columns == docs.columns
+    assert sorted((repr(r.doc_id), repr(r.text)) for r in masked.collect()) == sorted(
+        [("None", "'a [secret]'"), ("None", "'[secret] end'"), ("1", "'x'"), ("1", "'yy [secret]'"), ("1", "None")]
+    )
+
+
+def test_rows_with_one_key_stay_or_go_together(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, item), (1, "a b"), (1, item), (2, "c d")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [2]
+    copies = spark.createDataFrame([(None, item), (4, item), (4, item), (None, "a lone text here")], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(copies).collect()]
+    assert kept.count((4, item)) == 2 and (None, "a lone text here") in kept
+
+
+def test_spdx_headers_and_clauses_name_the_licence(spark):
+    rows = [
+        ("p/LICENSE", "MIT License"), ("p/a.py", "# SPDX-License-Identifier: Apache-2.0"), ("p/b.py", "print()"),
+        ("q/README", "This project is licensed under the MIT License - see the LICENSE file for details"),
+        ("q/c.py", "// spdx-license-identifier: gpl-3.0-or-later"), ("q/d.py", "SPDX-License-Identifier: Zlib"),
+    ]
+    prose = [(str(i), "the see for file details this project under print") for i in range(50)]
+    found = licenses.file_licenses(spark.createDataFrame(rows + prose, "path string, text string"))
+    names = {r.path: r.license for r in found.where("path like '%/%'").collect()}
+    assert names == {"p/LICENSE": "MIT", "p/a.py": "Apache-2.0", "p/b.py": "MIT", "q/README": "MIT", "q/c.py": "GPL-3.0", "q/d.py": "Zlib"}

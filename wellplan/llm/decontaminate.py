@@ -8,6 +8,9 @@ the words of the few places left.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ WINDOW = 10
 LONGEST_SHINGLE = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_WINDOWS = 500_000
+BLOCK_WINDOWS = 500_000
 
 
 def text_words(text: Column) -> Column:
@@ -27,8 +30,8 @@ def text_words(text: Column) -> Column:
 
 
 def _shingle(words: Column, at: Column, size: int) -> Column:
-    """Hash of ``size`` words from zero-based position ``at``."""
-    return F.xxhash64(*(F.get(words, at + i) for i in range(size)))
+    """Hash of ``size`` words from zero-based position ``at``; hashes of other sizes differ."""
+    return F.xxhash64(F.lit(size), *(F.get(words, at + i) for i in range(size)))
 
 
 def item_windows(items: DataFrame, item: str, text: str, window: int = WINDOW) -> DataFrame:
@@ -46,19 +49,30 @@ def item_windows(items: DataFrame, item: str, text: str, window: int = WINDOW) -
     )
 
 
-def rarest_shingles(windows: DataFrame, size: int) -> DataFrame:
+def _shingle_size(window: Column) -> Column:
+    return F.least(F.size(window), F.lit(LONGEST_SHINGLE))
+
+
+def rarest_shingles(windows: DataFrame) -> DataFrame:
     """Each distinct window with its items, rarest ``shingle`` and that one's ``offset``.
 
-    Rarity is the number of windows with the shingle; ties go to the one with more letters.
+    A shingle is as long as its window allows.  Rarity is the number of windows with the
+    shingle; ties go to the one with more letters.
     """
     each = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    offsets = F.sequence(F.lit(0), F.size("window") - size)
-    shingles = each.select("window", "items", F.explode(offsets).alias("offset")).select(
+    each = each.withColumn("size", _shingle_size(F.col("window")))
+    offsets = F.sequence(F.lit(0), F.size("window") - F.col("size"))
+    shingle = reduce(
+        lambda other, size: F.when(F.col("size") == size, _shingle(F.col("window"), F.col("offset"), size)).otherwise(other),
+        range(1, LONGEST_SHINGLE + 1),
+        F.lit(None).cast("long"),
+    )
+    shingles = each.select("window", "items", "size", F.explode(offsets).alias("offset")).select(
         "window",
         "items",
         "offset",
-        _shingle(F.col("window"), F.col("offset"), size).alias("shingle"),
-        F.length(F.array_join(F.slice("window", F.col("offset") + 1, size), "")).alias("letters"),
+        shingle.alias("shingle"),
+        F.length(F.array_join(F.slice("window", F.col("offset") + 1, F.col("size")), "")).alias("letters"),
     )
     known = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("windows"))
     order = F.struct("windows", -F.col("letters"), "offset")
@@ -70,39 +84,36 @@ def rarest_shingles(windows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def occurrences(docs: DataFrame, windows: DataFrame, key: str, text: str) -> DataFrame:
+def occurrences(docs: DataFrame, windows: DataFrame, key: str, text: str, block: int = BLOCK_WINDOWS) -> DataFrame:
     """Places where windows occur: ``key``, ``start``, ``end`` (in words) and ``items``.
 
-    The windows are broadcast while there are at most ``BROADCAST_WINDOWS``.  A larger
-    benchmark is joined by shuffling each position with just the words around it.
+    The windows are dealt by item into blocks of about ``block``, each broadcast for one pass
+    over the documents, so a task never holds more whatever the size of the benchmark.
     """
-    count, shortest, longest = windows.agg(
-        F.count(F.lit(1)), F.min(F.size("window")), F.max(F.size("window"))
-    ).first()
-    size = min(LONGEST_SHINGLE, shortest or 1)
-    rare = cut(rarest_shingles(windows, size))
+    windows = cut(windows)
+    sizes = windows.groupBy(_shingle_size(F.col("window"))).count().collect()
+    blocks = max(1, math.ceil(sum(count for _, count in sizes) / block))
+    words, at = F.col("words"), F.col("at")
+    shingles = F.array(*(_shingle(words, at, size) for size in sorted(size for size, _ in sizes) or [1]))
     places = (
         docs.select(F.col(key).alias(key), text_words(F.col(text)).alias("words"))
         .select(key, "words", F.posexplode_outer("words").alias("at", "word"))
-        .select(key, "words", "at", _shingle(F.col("words"), F.col("at"), size).alias("shingle"))
-        .withColumn("first", F.lit(0))
+        .select(key, "words", "at", (F.explode(shingles) if len(sizes) > 1 else shingles[0]).alias("shingle"))
     )
-    if count <= BROADCAST_WINDOWS:
-        rare = F.broadcast(rare)
-    else:
-        first = F.greatest(F.col("at") - longest, F.lit(0))
-        places = places.withColumn("first", first).withColumn(
-            "words", F.slice("words", F.col("first") + 1, 2 * longest)
-        )
-    start = F.col("at") - F.col("offset")
+    start = at - F.col("offset")
     length = F.size("window")
-    fits = (start >= F.col("first")) & (start - F.col("first") + length <= F.size("words"))
-    same = F.slice("words", F.greatest(start - F.col("first"), F.lit(0)) + 1, length) == F.col("window")
-    return (
-        places.join(rare, "shingle")
-        .where(fits & same)
-        .select(key, start.alias("start"), (start + length).alias("end"), "items")
-    )
+    fits = (start >= 0) & (start + length <= F.size("words"))
+    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window")
+
+    def found(number: int) -> DataFrame:
+        rare = cut(rarest_shingles(windows.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == number)))
+        return (
+            places.join(F.broadcast(rare), "shingle")
+            .where(fits & same)
+            .select(key, start.alias("start"), (start + length).alias("end"), "items")
+        )
+
+    return reduce(DataFrame.union, map(found, range(blocks)))
 
 
 def _covered(spans: Column) -> Column:
@@ -126,12 +137,13 @@ def contamination(
     item: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW,
+    block: int = BLOCK_WINDOWS,
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` words inside a benchmark window, and ``items``.
 
     Documents without hits, null texts included, have no hits and an empty list of items.
     """
-    found = occurrences(docs, item_windows(benchmark, item, item_text, window), key, text)
+    found = occurrences(docs, item_windows(benchmark, item, item_text, window), key, text, block)
     hits = found.groupBy(key).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
@@ -147,8 +159,11 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without any benchmark window, with all their columns."""
+    """Documents without any benchmark window, with all their columns.
+
+    Rows with the same key, null included, are one document and go together.
+    """
     name = unused_name(docs, "contaminated_key")
     found = occurrences(docs, item_windows(benchmark, "item_id", "text"), key, text)
     bad = found.select(F.col(key).alias(name)).distinct()
-    return docs.join(bad, docs[key] == bad[name], "left_anti")
+    return docs.join(bad, docs[key].eqNullSafe(bad[name]), "left_anti")

@@ -2,8 +2,9 @@
 
 Every line of a file, and every run of neighbouring lines, is compared with short notices of
 well-known licences.  Terms are weighted by how few documents of the corpus have them, and
-the words that tell versions and variants of a licence apart have to agree.  A file without a notice takes the licence of the nearest directory above it
-that holds a licence file.
+the words that tell versions and variants of a licence apart have to agree.  A file that
+states an SPDX identifier has that licence.  A file without a notice takes the licence of the
+nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ NOTICES = {
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "LGPL"),
     "MIT": [
         "Released under the MIT License.",
+        "This project is licensed under the MIT License",
         "The MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
@@ -98,6 +100,8 @@ VERSION = re.compile(
     r"|gpl)[\s(,.v-]*([0-9]+(?:\.[0-9]+)?)"
 )
 SIGNS = re.compile(r"licen[sc]e|gpl|permission|permitted|redistribut|unencumbered|creative commons|\bcc\b|attribution|mozilla|\bcc0")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+)", re.IGNORECASE)
+CLAUSE = re.compile(r"(?<=[.;:])\s+|\s+[-\u2013\u2014]+\s+")
 RUN = 5
 WRAPPED = 200
 WORD = re.compile(r"[0-9a-z]+")
@@ -145,8 +149,17 @@ def _agree(name: str, notice: str, run: str, text: str) -> bool:
     return found == variants and versions <= stated
 
 
+def _identifier(text: str) -> str | None:
+    """The first SPDX identifier in ``text``, by its name in ``NOTICES`` where it has one there."""
+    stated = SPDX.search(text)
+    if not stated:
+        return None
+    name = re.sub(r"(-only|-or-later|\+)$", "", stated[1].rstrip("."), flags=re.IGNORECASE)
+    return next((known for known in NOTICES if known.lower() == name.lower()), name)
+
+
 def _runs(text: str) -> set[str]:
-    """Lines with a sign of a licence, alone and joined with up to ``RUN`` - 1 neighbours.
+    """Lines with a sign of a licence, alone, by clause, and joined with up to ``RUN`` - 1 neighbours.
 
     Lines longer than ``WRAPPED`` characters are not wrapped and stand alone.
     """
@@ -154,7 +167,7 @@ def _runs(text: str) -> set[str]:
         return set()
     lines = [line for line in text.split("\n") if WORD.search(line)]
     signs = [bool(SIGNS.search(line)) for line in lines]
-    runs = set()
+    runs = {part for line, sign in zip(lines, signs) if sign for part in CLAUSE.split(line) if SIGNS.search(part)}
     for start in range(len(lines)):
         if not any(signs[start : start + RUN]):
             continue
@@ -183,6 +196,9 @@ def licence_notice(text: Column, weights: dict[str, float]) -> Column:
                 listed.setdefault(term, []).append((i, value))
 
         def scan(value: str) -> tuple:
+            stated = _identifier(value)
+            if stated:
+                return stated, 1.0
             best = (0.0, 0)
             lowered = value.lower()
             for run in _runs(lowered):

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from wellplan.llm.frames import text_struct
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|(?P<endless>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?P<unclosed>\Z))"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)"
     r"""(?P<attributes>(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?P<closed>>?+)""",
@@ -44,6 +44,9 @@ BOILERPLATE_NAMES = re.compile(
     r"sponsor\w*|subscribe|widget)(?![a-z])",
     re.I,
 )
+# The title block of an article, not the header of its site.
+TITLE_NAMES = re.compile(r"(?<![a-z])(?:entry|post|article|story)[-_]+header(?![a-z])", re.I)
+HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
 NAMING = frozenset("class id role".split())
 WHOLE_PAGE = frozenset("html body main article".split())
@@ -78,7 +81,8 @@ def element_names(attributes: str) -> str:
 def page_blocks(html: str) -> list[Block]:
     """Text blocks in page order; scripts, styles, comments and form controls have none.
 
-    A quote that is never closed is a plain character, and a tag that never ends is text.
+    A quote that is never closed is a plain character, and a tag that never ends is text.  Tags
+    are looked for up to the last ``>`` only, so no search for the end of one is in vain.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
@@ -95,8 +99,9 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    at = 0
-    for token in TOKENS.finditer(html):
+    at, last = 0, None
+    for token in TOKENS.finditer(html, 0, html.rfind(">") + 1):
+        last = token
         if token["tag"] and not token["closed"]:
             continue
         if token.start() > at:
@@ -129,13 +134,17 @@ def page_blocks(html: str) -> list[Block]:
         _, _, content, boilerplate = stack[-1]
         names = "" if tag in WHOLE_PAGE else element_names(token["attributes"])
         in_content = tag in CONTENT_TAGS or bool(CONTENT_NAMES.search(names))
+        titles = content or bool(TITLE_NAMES.search(names))
+        if titles:
+            names = HEADER_NAMES.sub("", names)
         in_boilerplate = bool(BOILERPLATE_NAMES.search(names)) or (
-            tag in BOILERPLATE_TAGS and not (tag == "header" and content)
+            tag in BOILERPLATE_TAGS and not (tag == "header" and titles)
         )
         elements += 1
         opened[tag] += 1
         stack.append((tag, elements, content or in_content, boilerplate or in_boilerplate))
-    pieces.append(html[at:])
+    if last is None or (last["endless"] is None and last["unclosed"] is None):
+        pieces.append(html[at:])
     close_block()
     return blocks
 

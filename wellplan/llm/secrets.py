@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,8 @@ ASSIGN = re.compile(
 CUES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-JWT = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}")
+# Each part is read once: a token starts where its run of characters does and gives nothing back.
+JWT = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}+")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
 
 EXAMPLE_OWNERS = 3
@@ -125,60 +127,44 @@ def judge(spans: DataFrame, key: str = "doc_id", example_owners: int = EXAMPLE_O
     )
 
 
-def redact(text: Column, spans: Column, placeholder: str = "[secret]") -> Column:
+def redact(text: str, spans: list[tuple[int, int]], placeholder: str = "[secret]") -> str:
     """``text`` with every span replaced; overlapping spans become one placeholder."""
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("upto"))
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["upto"]
-        gap = F.substring(text, state["upto"] + 1, F.greatest(span["start"] - state["upto"], F.lit(0)))
-        return F.struct(
-            F.when(fresh, F.concat(state["kept"], gap, F.lit(placeholder)))
-            .otherwise(state["kept"])
-            .alias("kept"),
-            F.greatest(state["upto"], span["end"]).alias("upto"),
-        )
+    pieces, upto = [], 0
+    for start, end in spans:
+        if start >= upto:
+            pieces += [text[upto:start], placeholder]
+        upto = max(upto, end)
+    return "".join([*pieces, text[upto:]])
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["kept"], F.substring(text, state["upto"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+@F.pandas_udf(T.StringType())
+def _redacted(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    return pd.Series([redact(t, list(zip(s, e))) for t, s, e in zip(texts, starts, ends)], dtype=object)
 
 
-def mask_owned(docs: DataFrame, key: str, text: str, owner: str, repository: str) -> DataFrame:
+def mask_owned(docs: DataFrame, text: str, owner: str, repository: str) -> DataFrame:
     """``docs`` with every secret masked that is not a widely copied example.
 
-    All rows and columns stay.  A column ``n_chars`` is kept in step with the new text.
+    All rows and columns stay.  A text's spans stay with its own row, so keys play no part:
+    they may be null or repeat.  A column ``n_chars`` is kept in step with the new text.  Only
+    texts that hold a secret are written aside and shuffled.
     """
-    spans, name = unused_name(docs, "secret_spans"), unused_name(docs, "masked_key")
+    row, spans = unused_name(docs, "secret_row"), unused_name(docs, "secret_spans")
     marked = docs.withColumn(spans, secret_spans(F.col(text)))
-    holding = cut(
-        marked.where(F.size(spans) > 0).select(
-            F.col(key).alias("doc"),
-            F.col(owner).alias("owner"),
-            F.concat_ws("/", owner, repository).alias("repository"),
-            F.col(spans).alias("spans"),
-        )
-    )
-    examples = (
-        judge(holding, "doc")
-        .where(F.col("verdict") == "example")
-        .groupBy(F.col("doc").alias("example_doc"))
-        .agg(F.collect_set("hash").alias("hashes"))
+    holding = cut(marked.where(F.size(spans) > 0).withColumn(row, F.monotonically_increasing_id()))
+    listed = holding.select(
+        F.col(row).alias("row"),
+        F.col(owner).alias("owner"),
+        F.concat_ws("/", owner, repository).alias("repository"),
+        F.col(spans).alias("spans"),
     )
-    owned = F.filter(
-        "spans", lambda s: ~F.coalesce(F.array_contains(F.col("hashes"), s["hash"]), F.lit(False))
-    )
-    masks = (
-        holding.join(examples, holding["doc"] == examples["example_doc"], "left")
-        .select(F.col("doc").alias(name), owned.alias(spans))
-        .where(F.size(spans) > 0)
-        .dropDuplicates([name])
-    )
-    joined = docs.join(masks, docs[key] == masks[name], "left")
-    masked = joined.withColumn(text, F.when(F.col(name).isNotNull(), redact(F.col(text), F.col(spans))).otherwise(F.col(text)))
+    examples = judge(listed, "row").where(F.col("verdict") == "example")
+    known = unused_name(docs, "example_hashes")
+    examples = examples.groupBy(F.col("row").alias(row)).agg(F.collect_set("hash").alias(known))
+    owned = F.filter(spans, lambda s: ~F.coalesce(F.array_contains(F.col(known), s["hash"]), F.lit(False)))
+    joined = holding.join(examples, row, "left").withColumn(spans, owned)
+    masked = joined.withColumn(text, _redacted(F.col(text), F.col(spans)["start"], F.col(spans)["end"]))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn(
-            "n_chars", F.when(F.col(name).isNotNull(), F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-        )
-    return masked.select(*docs.columns)
+        changed = F.length(text).cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, changed).otherwise(F.col("n_chars")))
+    return marked.where(F.size(spans) == 0).select(*docs.columns).union(masked.select(*docs.columns))

@@ -155,8 +155,12 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest key of each near-duplicate group, with all its columns."""
+    """The document with the smallest key of each near-duplicate group, with all its columns.
+
+    Rows with the same key are one document and stay or go together.  A null key is no
+    smallest one: such a document goes if its group has another, and stays otherwise.
+    """
     first = unused_name(docs, "first_of_group")
     groups = near_duplicates(docs, key, text, words, radius)
-    firsts = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(first)).distinct()
-    return docs.join(firsts, docs[key] == firsts[first], "left_semi")
+    firsts = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(first)).distinct()
+    return docs.join(firsts, docs[key].eqNullSafe(firsts[first]), "left_semi")
