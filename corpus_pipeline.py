@@ -34,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets that are not copied examples by a placeholder."""
-    return secrets.mask_owned(docs, key="doc_id", text="text", owner="source", repository="lang")
+    return secrets.mask_owned(docs, text="text", owner="source", repository="lang")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
