@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from wellplan.llm.frames import cut, text_struct
 from wellplan.llm.words import plain_words
-from wellplan.operators.numbering import global_row_number
+from wellplan.operators.numbering import first_n, global_row_number
 
 BUCKETS = 10_000
 FREQUENT_WORDS = 20_000
@@ -89,11 +89,11 @@ def frequent_features(
 ) -> FrequentFeatures:
     """Tables of the most frequent words and pairs of all rows of ``texts``."""
     counted = texts.mapInArrow(_count_frequent(max(words, pairs)), "size int, feature binary, count long")
-    totals = cut(counted.groupBy("size", "feature").agg(F.sum("count").alias("count")))
+    totals = cut(counted.groupBy("size", "feature").agg((-F.sum("count")).alias("below")))
 
     def top(size: int, most: int) -> list[bytes]:
-        rows = totals.where(F.col("size") == size).orderBy(F.desc("count"), "feature").limit(most)
-        return [bytes(row["feature"]) for row in rows.collect()]
+        rows = first_n(totals.where(F.col("size") == size), ["below", "feature"], most)
+        return [bytes(row["feature"]) for row in rows.select("feature").collect()]
 
     return FrequentFeatures(
         {word: crc32(word) for word in top(1, words)},
