@@ -652,6 +652,54 @@ d AS (
 )
 SELECT * FROM d WHERE n_changed > 0"""
 
+# ---------------------------------------------------------------- evaluation
+
+_LOOKUP_CTE = f"lookup AS (SELECT * FROM ({BUILD_CURVE_LOOKUP_SQL}))"
+
+WELL_EVALUATION_INPUTS_SQL = f"""WITH {PLACED_CTES},
+{_LOOKUP_CTE}
+SELECT w.lease, w.PROPNUM, w.scenario, w.tc_name, w.id, w.eff_lat_num AS eff_lat, w.spacing_num AS spacing,
+  w.intan_cmpl, w.wtr_loe, w.woe, w.loe, w.intan_drl,
+  (SELECT count(*) FROM lookup c WHERE CAST(c.id AS VARCHAR) = w.id) AS curves, {PARAMETER_LIST}
+FROM placed w LEFT JOIN lookup l ON CAST(l.id AS VARCHAR) = w.id"""
+
+CURVE_LOOKUP_UNUSED_SQL = f"""WITH {WELL_CTES},
+{_LOOKUP_CTE}
+SELECT * FROM lookup l WHERE NOT EXISTS (SELECT 1 FROM recoded w WHERE w.tc_name = l.tc_name)"""
+
+AUDIT_PROPERTY_CURVE_LINKS_SQL = f"""WITH {PLACED_CTES},
+{_LOOKUP_CTE},
+curve_ids AS (
+  SELECT u.propnum, u.corp12, u.corp14,
+    (SELECT min(l.tc_name) FROM lookup l WHERE CAST(l.id AS VARCHAR) = u.corp12) AS lookup_name
+  FROM updated u WHERE u.corp12 IS NOT NULL
+)
+SELECT *, CASE WHEN lookup_name IS NULL THEN 'no_curve' WHEN lookup_name = corp14 THEN 'linked' ELSE 'other_key' END AS status,
+  propnum IN (SELECT PROPNUM FROM placed) AS placed
+FROM curve_ids"""
+
+
+def _feet(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, ' *[0-9]+([.][0-9]+)? *') THEN CAST(trim({c}) AS DOUBLE) END"
+
+
+ASSIGN_NEAREST_CURVES_SQL = f"""WITH {WELL_CTES},
+{_LOOKUP_CTE},
+{CURVE_CTES},
+pairs AS (
+  SELECT w.lease, c.id, c.tc_name AS curve_name, abs({_feet('w.eff_lat')} - {_feet('c.eff_lat')}) AS lateral_gap,
+    abs({_feet('w.spacing')} - {_feet('c.spacing')}) AS spacing_gap
+  FROM recoded w JOIN catalog c ON c.tc_region = w.tc_region AND c.tc_sub = w.tc_sub AND c.zone = w.zone
+    AND c.h2s = w.h2s AND c.cc_dec = w.cc_dec
+  WHERE c.id IN (SELECT id FROM lookup)
+),
+best AS (
+  SELECT * FROM pairs WHERE lateral_gap IS NOT NULL AND spacing_gap IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lease ORDER BY lateral_gap, spacing_gap, id) = 1
+)
+SELECT w.lease, w.tc_name, b.id AS curve_id, b.curve_name, b.lateral_gap, b.spacing_gap
+FROM recoded w LEFT JOIN best b ON b.lease = w.lease"""
+
 # ---------------------------------------------------------------- properties
 
 FETCH_PROPERTY_TABLE_SQL = "SELECT * FROM property_master"

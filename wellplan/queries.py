@@ -19,7 +19,7 @@ from wellplan.operators.cleaning import (
     timestamps_first,
 )
 from wellplan.operators.numbering import global_row_number
-from wellplan.plans import curves, jobs, properties, reports, revisions, wells
+from wellplan.plans import curves, evaluation, jobs, properties, reports, revisions, wells
 from wellplan.plans.rules import LABEL_RULES, WELL_RULES
 from wellplan.runtime import materialize, scratch_path
 from wellplan.sources.csv import read_back_text
@@ -401,6 +401,39 @@ def plan_wells_into_properties(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.plan_wells_into_properties(spark, _inputs(tables_dir), f"{out}/outputs", store=store)
 
 
+# ---------------------------------------------------------------- evaluation
+
+
+def _written_lookup(spark: SparkSession, tables_dir: str) -> jobs.CurveTables:
+    return jobs.write_curve_tables(*_exports(spark, tables_dir), scratch_path(spark, "curves"))
+
+
+def well_evaluation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every placed well and its costs with the parameters of its curve."""
+    tables = _written_lookup(spark, tables_dir)
+    placed = properties.place_wells(_built_wells(spark, tables_dir), tables.catalog, read_properties(spark, tables_dir))
+    return evaluation.well_evaluation_inputs(placed, tables.lookup)
+
+
+def curve_lookup_unused(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows no planned well needs, to prune the lookup before it is loaded."""
+    return evaluation.unused_lookup_rows(build_curve_lookup(spark, tables_dir), _recoded_rows(spark, tables_dir))
+
+
+def audit_property_curve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the curve ids stored with the properties still mean the right curves."""
+    tables = _written_lookup(spark, tables_dir)
+    props = read_properties(spark, tables_dir)
+    placed = materialize(properties.place_wells(_built_wells(spark, tables_dir), tables.catalog, props), "placed")
+    return evaluation.curve_link_audit(properties.update_properties(props, placed), placed, tables.lookup)
+
+
+def assign_nearest_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable curve closest to every planned well, for wells without a curve of their own."""
+    tables = _written_lookup(spark, tables_dir)
+    return evaluation.nearest_curves(_built_wells(spark, tables_dir), tables.catalog, tables.lookup)
+
+
 # ---------------------------------------------------------------- later rounds
 
 
