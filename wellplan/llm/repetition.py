@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellplan.llm.frames import text_struct
