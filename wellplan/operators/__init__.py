@@ -1,25 +1,17 @@
 """General DataFrame operators, usable on any table."""
 
 from wellplan.operators.aggregation import (
-    distinct_first,
-    group_sum,
     pivot_positions,
     repeat_groups,
-    row_count,
 )
 from wellplan.operators.cleaning import (
-    cast_columns,
     classify,
     clean_cells,
-    derive,
     drop_incomplete,
-    filter_in,
-    filter_pattern,
     in_set,
     normalize_columns,
     null_columns,
     null_counts,
-    project,
     split_incomplete,
     timestamps_first,
 )
@@ -28,54 +20,32 @@ from wellplan.operators.numbering import (
     global_row_number,
     group_row_number,
     running_max_before,
-    stable_sort,
 )
 from wellplan.operators.relational import (
-    anti_join,
     fan_out,
     first_per_key,
-    left_join,
     lookup_first,
-    replace_by_key,
-    semi_join,
-    union_ordered,
     update_from,
-    zip_join,
 )
 
 __all__ = [
-    "anti_join",
-    "cast_columns",
     "classify",
     "clean_cells",
-    "derive",
-    "distinct_first",
     "drop_incomplete",
     "fan_out",
-    "filter_in",
-    "filter_pattern",
     "first_n",
     "first_per_key",
     "global_row_number",
     "group_row_number",
-    "group_sum",
     "in_set",
-    "left_join",
     "lookup_first",
     "normalize_columns",
     "null_columns",
     "null_counts",
     "pivot_positions",
-    "project",
     "repeat_groups",
-    "replace_by_key",
-    "row_count",
     "running_max_before",
-    "semi_join",
     "split_incomplete",
-    "stable_sort",
     "timestamps_first",
-    "union_ordered",
     "update_from",
-    "zip_join",
 ]

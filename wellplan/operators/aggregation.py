@@ -8,20 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], column: str, out: str) -> DataFrame:
-    """Sum of ``column`` per group, with map-side partial sums."""
-    return df.groupBy(*keys).agg(F.sum(column).alias(out))
-
-
-def distinct_first(df: DataFrame, columns: Sequence[str], order: str, out: str = "first") -> DataFrame:
-    """Distinct values of ``columns`` with the smallest ``order`` at which each appears."""
-    return df.groupBy(*columns).agg(F.min(order).alias(out))
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def repeat_groups(df: DataFrame, exclude: Sequence[str], order: str) -> DataFrame:
     """Group rows equal in every column but ``exclude`` (nulls equal to nulls).
 

@@ -6,13 +6,13 @@ is one global aggregate with map-side partial counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from wellplan.functions.text import as_text, clean_text, col_of, matches, normalize_name
+from wellplan.functions.text import as_text, clean_text, col_of, normalize_name
 
 
 def _data_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -90,22 +90,6 @@ def timestamps_first(df: DataFrame) -> DataFrame:
     return df.select(*first, *rest)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns; a value that does not convert becomes null."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    return df.select(*columns)
-
-
-def derive(df: DataFrame, layers: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """Add columns layer by layer; a layer sees the columns of the layers before it."""
-    for layer in layers:
-        df = df.withColumns(dict(layer))
-    return df
-
-
 def classify(
     cases: Sequence[tuple[Column, Column | str | float]], default: Column | str | float | None
 ) -> Column:
@@ -125,16 +109,6 @@ def in_set(c: str | Column, values: Sequence, negate: bool = False) -> Column:
     return ~member if negate else member
 
 
-def filter_in(df: DataFrame, column: str, values: Sequence, negate: bool = False) -> DataFrame:
-    return df.filter(in_set(column, values, negate))
-
-
-def filter_pattern(
-    df: DataFrame, column: str, any_of: Sequence[str], none_of: Sequence[str] = ()
-) -> DataFrame:
-    return df.filter(matches(column, any_of, none_of))
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None, with_rows: bool = False) -> DataFrame:
     """One row per column: ``column``, ``nulls`` (and ``rows``), from a single aggregate."""
     cols = list(columns) if columns is not None else df.columns

@@ -141,11 +141,6 @@ def group_row_number(
     return res.drop(tmp) if numbered is None else res
 
 
-def stable_sort(df: DataFrame, keys: Sequence[str | Column], position: str = "_ord") -> DataFrame:
-    """Ascending sort, nulls last, ties in their original ``position`` order."""
-    return df.orderBy(*[sort_key(k) for k in keys], F.col(position).asc())
-
-
 def first_n(df: DataFrame, order_by: Sequence[str], n: int, out: str = "pos") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their place ``1..n``.
 

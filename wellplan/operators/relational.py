@@ -1,9 +1,9 @@
-"""Joins, keyed updates, unions and multi-rule fan-out.
+"""Lookups, keyed updates and multi-rule fan-out.
 
 Lookups reduce the right side to one row per key with a partial (map-side) aggregate
 first, so a join never multiplies rows and its small side is as small as it can be.
-A side is broadcast only when a row count proves it small; otherwise the join is a
-shuffle join and adaptive execution splits skewed partitions of the large side.
+The joins are plain: Spark broadcasts a side it knows to be small and shuffles the rest, and
+adaptive execution splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellplan.operators.numbering import global_row_number
-
 
 def _null_safe_on(left: DataFrame, right: DataFrame, on: Sequence[str], right_names: Mapping[str, str] | None = None) -> Column:
     names = right_names or {k: k for k in on}
@@ -25,12 +23,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, on: Sequence[str], right_na
     return cond
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left equi-join, missing keys matching missing keys; repeated right keys multiply."""
-    joined = left.join(right, _null_safe_on(left, right, on), "left")
-    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in on])
-
-
 def first_per_key(right: DataFrame, on: Sequence[str], values: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key of ``on``: the ``values`` of the row first in ``order_by`` order."""
     if list(values) == list(order_by) and len(values) == 1:
@@ -56,32 +48,6 @@ def lookup_first(
     return joined.select(*[left[c] for c in left.columns], *[renamed[v] for v in values])
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep rows whose key is in ``keys`` (distinct keys first, nulls match nulls)."""
-    distinct_keys = keys.select(*on).distinct()
-    return df.join(distinct_keys, _null_safe_on(df, distinct_keys, on), "left_semi")
-
-
-def anti_join(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep rows whose key is not in ``keys``; a null key is in the set only if the set has one."""
-    distinct_keys = keys.select(*on).distinct()
-    return df.join(distinct_keys, _null_safe_on(df, distinct_keys, on), "left_anti")
-
-
-def zip_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_order: Sequence[str],
-    right_order: Sequence[str],
-    out: str = "n",
-    how: str = "left",
-) -> DataFrame:
-    """Pair the n-th row of ``left`` with the n-th row of ``right`` (both orders unique)."""
-    ln = global_row_number(left, left_order, out=out)
-    rn = global_row_number(right, right_order, out=out)
-    return ln.join(rn, out, how)
-
-
 def update_from(
     target: DataFrame,
     source: DataFrame,
@@ -121,21 +87,6 @@ def update_from(
     return joined.select(*out)
 
 
-def replace_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``target`` whose key is not in ``updates``, then all of ``updates``."""
-    untouched = target.join(updates.select(key), key, "left_anti")
-    return untouched.unionByName(updates)
-
-
-def union_ordered(*dfs: DataFrame, source: str = "_src") -> DataFrame:
-    """Union by name in input order; the input index goes to ``source`` for ordering."""
-    parts = [df.withColumn(source, F.lit(i)) for i, df in enumerate(dfs)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
 def fan_out(
     df: DataFrame,
     rules: Sequence[tuple[Column, Mapping[str, Column]]],
