@@ -137,6 +137,13 @@ def test_linked_vectors_with_odd_rows(spark):
     assert vector_links.linked_vectors(vectors.limit(0), "vec_id", "v").count() == 0
 
 
+def test_linked_vectors_with_null_and_repeated_keys(spark):
+    rows = [(None, [1.0, 0.0]), (3, [1.0, 0.01]), (3, [0.0, 1.0]), (7, [0.01, 1.0]), (None, [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<float>")
+    found = [tuple(row) for row in vector_links.linked_vectors(vectors, "vec_id", "v").collect()]
+    assert sorted(found, key=str) == sorted([(None, 1, 3), (3, 1, 3), (3, 1, 3), (7, 1, 3), (None, 0, None)], key=str)
+
+
 @pytest.mark.parametrize("count", [1500, 6000])
 def test_links_of_a_dense_group_equal_brute_force(spark, count):
     random = np.random.default_rng(4)

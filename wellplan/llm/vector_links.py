@@ -1,8 +1,9 @@
 """Near-duplicate vectors by product quantisation over inverted lists.
 
 Vectors are filed under their nearest coarse centroid; what is left of them is coded in
-subspaces, one byte each.  A query visits the lists nearest to it, estimates cosines from
-lookup tables and checks the candidates with exact ones in double precision.  Each code
+subspaces of a few dimensions, one byte each.  Only codes travel to the lists nearest to a
+vector, where lookup tables estimate their cosines with the vectors filed there.  Vectors
+are fetched for the candidates alone and compared exactly, in double precision.  Each code
 carries the length of its own rounding error, so the estimate never drops a true link in a
 list that is visited.
 
@@ -23,17 +24,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellplan.llm.components import connected_components
 from wellplan.llm.frames import cut
 
-SUBSPACES = 8
+WIDTH = 4
 CODES = 64
 SAMPLE = 20_000
 TRIALS = 2_000
 FOUND = 0.99
 PROBES = 12
 BLOCK = 2048
+ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,9 @@ def _cluster(points: np.ndarray, count: int, random: np.random.Generator, rounds
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centers.T - 0.5 * (centers**2).sum(axis=1), axis=1)
+    half = 0.5 * (centers**2).sum(axis=1)
+    parts = (points[start : start + 1024] for start in range(0, len(points), 1024))
+    return np.concatenate([np.argmax(part @ centers.T - half, axis=1) for part in parts])
 
 
 def _apart(centers: np.ndarray, sizes: np.ndarray, reach: float) -> np.ndarray:
@@ -78,7 +83,7 @@ def fit(sample: np.ndarray, lists: int, threshold: float, seed: int = 11) -> Qua
     sizes = np.bincount(_nearest(sample, centroids), minlength=len(centroids))
     centroids = _apart(centroids, sizes, np.sqrt(max(0.0, 2 - 2 * threshold)))
     rest = sample - centroids[_nearest(sample, centroids)]
-    dimensions = [d for d in np.array_split(np.arange(sample.shape[1]), SUBSPACES) if len(d)]
+    dimensions = np.array_split(np.arange(sample.shape[1]), -(-sample.shape[1] // WIDTH))
     return Quantizer(centroids, dimensions, [_cluster(rest[:, d], CODES, random) for d in dimensions])
 
 
@@ -94,41 +99,55 @@ def probes_needed(centroids: np.ndarray, units: np.ndarray, threshold: float, se
     length = np.linalg.norm(aside, axis=1, keepdims=True)
     aside = np.divide(aside, length, out=np.zeros_like(aside), where=length > 1e-9)
     ends = units, threshold * units + np.sqrt(max(0.0, 1 - threshold**2)) * aside
-    near = [end @ centroids.T - 0.5 * (centroids**2).sum(axis=1) for end in ends]
-    ranks = [
-        (one > np.take_along_axis(one, other.argmax(axis=1)[:, None], axis=1)).sum(axis=1)
-        for one, other in (near, near[::-1])
-    ]
-    return int(np.quantile(np.minimum(*ranks), FOUND, method="higher")) + 1
+    ranks = []
+    for start in range(0, len(units), 256):
+        near = [end[start : start + 256] @ centroids.T - 0.5 * (centroids**2).sum(axis=1) for end in ends]
+        one, other = (
+            (near[i] > np.take_along_axis(near[i], near[1 - i].argmax(axis=1)[:, None], axis=1)).sum(axis=1)
+            for i in (0, 1)
+        )
+        ranks.append(np.minimum(one, other))
+    return int(np.quantile(np.concatenate(ranks), FOUND, method="higher")) + 1
 
 
-def unit_rows(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Rows in double precision at length one; scaled first, so no square over- or underflows."""
+    rows = rows.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _file(quantizer: Quantizer, probes: int):
-    """Give every vector its list, code, coding error and the lists it visits."""
+def _unpacked(column: pd.Series, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
+
+
+def _filing(quantizer: Quantizer, probes: int, kind: str):
+    """Column function: list, visited lists, code, coding error and packed form of a vector."""
+
+    def file(rows: np.ndarray) -> pd.DataFrame:
+        units = unit_rows(rows)
+        near = units @ quantizer.centroids.T - 0.5 * (quantizer.centroids**2).sum(axis=1)
+        visited = np.argsort(-near, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        rest = units - quantizer.centroids[visited[:, 0]]
+        codes = np.zeros((len(rows), len(quantizer.books)), np.uint8)
+        for k, (d, book) in enumerate(zip(quantizer.dimensions, quantizer.books, strict=True)):
+            codes[:, k] = _nearest(rest[:, d], book)
+            rest[:, d] -= book[codes[:, k]]
+        return pd.DataFrame(
+            {
+                "list": visited[:, 0],
+                "visits": list(visited),
+                "code": [code.tobytes() for code in codes],
+                "error": np.linalg.norm(rest, axis=1),
+                "packed": [row.tobytes() for row in rows.astype(kind)],
+            }
+        )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("list int, visits array<int>, code binary, error double, packed binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 4096):
-                part = batch.iloc[start : start + 4096]
-                units = unit_rows(part["vector"])
-                near = units @ quantizer.centroids.T - 0.5 * (quantizer.centroids**2).sum(axis=1)
-                visited = np.argsort(-near, axis=1, kind="stable")[:, :probes]
-                rest = units - quantizer.centroids[visited[:, 0]]
-                codes = np.zeros((len(part), len(quantizer.books)), np.uint8)
-                for k, (d, book) in enumerate(zip(quantizer.dimensions, quantizer.books, strict=True)):
-                    codes[:, k] = _nearest(rest[:, d], book)
-                    rest[:, d] -= book[codes[:, k]]
-                yield part.assign(
-                    list=visited[:, 0].astype(np.int32),
-                    visits=list(visited.astype(np.int32)),
-                    code=[c.tobytes() for c in codes],
-                    error=np.linalg.norm(rest, axis=1),
-                )
+            parts = (batch.iloc[start : start + 1024] for start in range(0, len(batch), 1024))
+            yield pd.concat([file(np.stack(part.to_numpy())) for part in parts], ignore_index=True)
 
     return run
 
@@ -145,38 +164,55 @@ def _spanning(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarr
         rows, columns = new_rows, new_columns
 
 
-def _compare(quantizer: Quantizer, threshold: float):
-    """Link counts and spanning links between one block of queries and one of a list."""
-
-    def run(key: tuple, queries: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or filed.empty:
-            return pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
-        x, y = unit_rows(queries["vector"]), unit_rows(filed["vector"])
-        ids, others = queries["id"].to_numpy(), filed["id"].to_numpy()
-        codes = np.frombuffer(b"".join(filed["code"]), np.uint8).reshape(len(filed), -1)
-        needed = threshold - 1e-6 - filed["error"].to_numpy()
-        linked = np.zeros((len(x), len(y)), bool)
-        for start in range(0, len(x), 256):
-            part = x[start : start + 256]
-            about = np.repeat((part @ quantizer.centroids[key[0]])[:, None], len(y), axis=1)
-            for k, (d, book) in enumerate(zip(quantizer.dimensions, quantizer.books, strict=True)):
-                about += (part[:, d] @ book.T)[:, codes[:, k]]
-            candidates = about >= needed
-            columns = np.flatnonzero(candidates.any(axis=0))
-            exact = part @ y[columns].T >= threshold
-            linked[start : start + 256, columns] = exact & candidates[:, columns]
-        linked &= ids[:, None] != others[None, :]
+def _meet(quantizer: Quantizer, threshold: float, kind: str):
+    """Which vectors of a block of a list, and which codes visiting it, may link at all."""
+
+    def run(key: tuple, filed: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        x = unit_rows(_unpacked(filed["packed"], kind)).astype(np.float32) if len(filed) else np.zeros((0, 1))
+        codes = _unpacked(asking["code"], "u1") if len(asking) else np.zeros((0, 1))
+        hit, met = np.zeros(len(x), bool), np.zeros(len(codes), bool)
+        if len(x) and len(codes):
+            nodes, others = filed["node"].to_numpy(), asking["node"].to_numpy()
+            needed = (threshold - ROUNDING - asking["error"].to_numpy()).astype(np.float32)
+            homes, home = np.unique(asking["home"].to_numpy(), return_inverse=True)
+            coarse = quantizer.centroids[homes].astype(np.float32) @ x.T
+            tables = [
+                book.astype(np.float32) @ x[:, d].T
+                for d, book in zip(quantizer.dimensions, quantizer.books, strict=True)
+            ]
+            for start in range(0, len(codes), 256):
+                part = slice(start, start + 256)
+                about = coarse[home[part]]
+                for table, code in zip(tables, codes[part].T, strict=True):
+                    about += table[code]
+                near = (about >= needed[part, None]) & (others[part, None] != nodes)
+                met[part] = near.any(axis=1)
+                hit |= near.any(axis=0)
+        found = pd.concat([filed.loc[hit, ["node"]].assign(asks=False), asking.loc[met, ["node"]].assign(asks=True)])
+        return found.assign(list=key[0], filed_block=key[1], asking_block=key[2])
+
+    return run
+
+
+def _link(lists: int, threshold: float, kind: str):
+    """Link counts and spanning links between the candidates of one block, by exact cosines."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, filed = rows[rows["asks"]], rows[~rows["asks"]]
+        x, y = (unit_rows(_unpacked(side["packed"], kind)) for side in (queries, filed))
+        ids, others = queries["node"].to_numpy(), filed["node"].to_numpy()
+        linked = (x @ y.T >= threshold) & (ids[:, None] != others)
         links = linked @ filed["copies"].to_numpy()
-        visited = np.zeros((len(y), len(quantizer.centroids)), bool)
+        visited = np.zeros((len(y), lists), bool)
         np.put_along_axis(visited, np.stack(filed["visits"].to_numpy()), True, axis=1)
         one_way = linked & ~visited[:, queries["home"].to_numpy()].T
         links_back = queries["copies"].to_numpy() @ one_way
-        rows, columns = _spanning(ids, others, linked)
+        spans, columns = _spanning(ids, others, linked)
         hit, met = links > 0, linked.any(axis=0)
         return pd.DataFrame(
             {
                 "a": np.concatenate([ids[hit], others[met]]),
-                "b": np.concatenate([rows[hit], columns[met]]),
+                "b": np.concatenate([spans[hit], columns[met]]),
                 "links": np.concatenate([links[hit], links_back[met]]),
             }
         )
@@ -184,10 +220,30 @@ def _compare(quantizer: Quantizer, threshold: float):
     return run
 
 
-def _comparable(vector: Column, size: int) -> Column:
-    """Whether a vector has ``size`` finite components that are not all zero."""
-    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return F.coalesce((F.size(vector) == size) & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+def _comparable(vector: Column, size: int, element: str) -> Column:
+    """Whether a vector has ``size`` finite components that are not all zero.
+
+    Looking for NaN gives null, not false, where a component is null.
+    """
+    low, high = F.array_min(vector), F.array_max(vector)
+    whole = ~F.array_contains(vector, F.lit(float("nan")).cast(element))
+    finite = (low > float("-inf")) & (high < float("inf"))
+    return F.coalesce((F.size(vector) == size) & whole & finite & ((low != 0) | (high != 0)), F.lit(False))
+
+
+def _sample(valid: DataFrame, total: int) -> np.ndarray:
+    """At most ``SAMPLE + TRIALS`` different unit vectors, drawn by hash, in random order.
+
+    Rows far beyond the sample are left out before they are sorted.
+    """
+    order, span = F.xxhash64("id", "vector"), 1 << 40
+    wanted = min(span, 2 * span * (SAMPLE + TRIALS) // total + 1)
+    drawn = valid.where(F.pmod(order, F.lit(span)) < wanted).orderBy(order).limit(SAMPLE + TRIALS)
+    rows = drawn.select("vector").toPandas()["vector"]
+    if rows.empty:
+        return np.zeros((0, 1))
+    units = np.unique(unit_rows(np.stack(rows.to_numpy())), axis=0)
+    return np.random.default_rng(10).permutation(units)
 
 
 def linked_vectors(
@@ -199,73 +255,88 @@ def linked_vectors(
     ``threshold``; ``component_id`` is the smallest key reachable over links.  Every vector
     visits ``probes`` lists, or more where trial links need them.  A vector that
     is null, zero, holds a null or non-finite component, or is of another length than most,
-    links with nothing.
+    links with nothing.  Every row counts as a vector of its own, also where keys repeat; a
+    null key is never the smallest.
+
+    Centroids and codes are fitted on at most ``SAMPLE`` vectors, and the lists to visit
+    measured on ``TRIALS`` more; all vectors are filed and compared.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    item = vectors.schema[vector].dataType.elementType
+    element, kind = ("float", "f4") if isinstance(item, T.FloatType) else ("double", "f8")
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(f"array<{element}>").alias("vector"))
     common = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count()
-    size = common.orderBy(F.desc("count"), "size").limit(1).collect()
-    valid = rows.where(_comparable(F.col("vector"), size[0]["size"] if size else 0))
-    distinct = cut(
-        valid.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    )
-    total = distinct.count()
-    alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if not total:
-        return alone
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE + TRIALS).select("vector").toPandas()
-    units = unit_rows(sample["vector"])
-    quantizer = fit(units[:SAMPLE], int(np.ceil(2 * np.sqrt(total))), threshold)
+    most = common.orderBy(F.desc("count"), "size").first()
+    usable = _comparable(F.col("vector"), most["size"] if most else 0, element)
+    units = _sample(rows.where(usable), most["count"]) if most else []
+    if not len(units):
+        return _unlinked(rows, key)
+    quantizer = fit(units[:SAMPLE], int(np.ceil(2 * np.sqrt(most["count"]))), threshold)
     probes = max(probes, probes_needed(quantizer.centroids, units[-TRIALS:], threshold))
-    kind = rows.schema["vector"].dataType.simpleString()
+    digest = F.xxhash64("vector").alias("digest"), F.xxhash64(F.lit("second"), "vector").alias("second")
     filed = cut(
-        distinct.mapInPandas(
-            _file(quantizer, probes),
-            f"vector {kind}, id long, copies long, list int, visits array<int>, code binary, error double",
-        )
+        rows.where(usable)
+        .groupBy(*digest, "vector")
+        .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("filed", _filing(quantizer, probes, kind)("vector"))
+        .select("digest", "second", "least", "copies", "node", "filed.*")
     )
-    visits = filed.select(
-        *(F.col(name).alias(name) for name in ("id", "vector", "copies")),
+    asking = filed.select(
+        *(F.col(name).alias(name) for name in ("node", "code", "error")),
         F.col("list").alias("home"),
         F.explode("visits").alias("list"),
     )
-    blocks = (
-        filed.groupBy("list")
-        .agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("filed"))
-        .join(
-            visits.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("asking")), "list"
-        )
+    sizes = (
+        filed.select("list", F.lit(1).alias("filed"), F.lit(0).alias("asking"))
+        .union(filed.select(F.explode("visits"), F.lit(0), F.lit(1)))
+        .groupBy("list")
+        .agg(*(F.ceil(F.sum(side) / BLOCK).cast("int").alias(side) for side in ("filed", "asking")))
+        .where("filed > 0")
     )
-    part = F.abs(F.xxhash64("id"))
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        """One copy of each row for every block it is compared with."""
+        """One copy of each row for every block it is compared with; there are ``SAMPLE`` lists at most."""
         return (
-            side.join(blocks, "list")
-            .withColumn(f"{own}_block", F.pmod(part, F.col(own)).cast("int"))
+            side.join(F.broadcast(sizes), "list")
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(own)).cast("int"))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .drop("filed", "asking")
         )
 
     cell = ["list", "filed_block", "asking_block"]
+    candidates = cut(
+        spread(filed.select("node", "packed", "list"), "filed", "asking")
+        .groupBy(*cell)
+        .cogroup(spread(asking, "asking", "filed").groupBy(*cell))
+        .applyInPandas(
+            _meet(quantizer, threshold, kind), "node long, asks boolean, list int, filed_block int, asking_block int"
+        )
+    )
     found = cut(
-        spread(visits, "asking", "filed")
+        candidates.join(filed.select("node", "packed", "copies", "visits", F.col("list").alias("home")), "node")
         .groupBy(*cell)
-        .cogroup(spread(filed, "filed", "asking").groupBy(*cell))
-        .applyInPandas(_compare(quantizer, threshold), "a long, b long, links long")
+        .applyInPandas(_link(len(quantizer.centroids), threshold, kind), "a long, b long, links long")
     )
-    groups = connected_components(found.select("a", "b"))
-    counts = found.groupBy("a").agg(F.sum("links").alias("links"))
-    resolved = cut(
-        distinct.join(counts, F.col("id") == F.col("a"), "left")
-        .join(groups, F.col("id") == F.col("node"), "left")
+    grouped = connected_components(found.select("a", "b"))
+    members = grouped.join(filed.select("node", "least"), "node")
+    smallest = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    resolved = (
+        filed.select("digest", "second", "least", "copies", "node")
+        .join(counts, "node", "left")
+        .join(grouped.join(smallest, "component"), "node", "left")
         .select(
-            "vector",
+            "digest",
+            "second",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
+            F.coalesce("component_id", "least").alias("component_id"),
         )
     )
-    return rows.join(resolved, "vector", "left").select(
-        F.col("id").alias(key),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
+    linked = rows.where(usable).select("id", *digest).join(resolved, ["digest", "second"])
+    return linked.select(F.col("id").alias(key), "n_links", "component_id").union(_unlinked(rows.where(~usable), key))
+
+
+def _unlinked(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(
+        F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")
     )
