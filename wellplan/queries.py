@@ -415,6 +415,14 @@ def well_evaluation_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.well_evaluation_inputs(placed, tables.lookup)
 
 
+def forecast_scenario_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly gas volume per scenario, from the placed wells and their type curves."""
+    tables = _written_lookup(spark, tables_dir)
+    props = read_properties(spark, tables_dir)
+    placed = properties.place_wells(_built_wells(spark, tables_dir), tables.catalog, props)
+    return evaluation.scenario_production(placed, props, tables.lookup)
+
+
 def curve_lookup_unused(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup rows no planned well needs, to prune the lookup before it is loaded."""
     return evaluation.unused_lookup_rows(build_curve_lookup(spark, tables_dir), _recoded_rows(spark, tables_dir))
