@@ -204,7 +204,7 @@ def test_toxicity_finds_disguised_insults():
     words = ["river", "stone", "green", "letter", "window", "garden", "music", "paper", "silver", "winter"]
     clean = [" ".join(chooser.choices(words, k=12)) + f" n{i}" for i in range(150)]
     toxic = [t + " " + chooser.choice(["idiot", "moron"]) for t in clean[:60]]
-    model = toxicity.train([*((t, 0) for t in clean[60:]), *((t, 1) for t in toxic)])
+    model = toxicity.train([(toxicity.text_words(t), label) for label, texts in enumerate((clean[60:], toxic)) for t in texts])
     worst = lambda text: model.score(toxicity.score_words(model.table, sorted(toxicity.text_words(text))).max())
     assert min(map(worst, ["green idiot", "i d i o t", "i.d.i.o.t", "mor-on"])) > 0.7 > worst("silver garden music")
 
@@ -309,3 +309,17 @@ def test_spdx_headers_and_clauses_name_the_licence(spark):
     found = licenses.file_licenses(spark.createDataFrame(rows + prose, "path string, text string"))
     names = {r.path: r.license for r in found.where("path like '%/%'").collect()}
     assert names == {"p/LICENSE": "MIT", "p/a.py": "Apache-2.0", "p/b.py": "MIT", "q/README": "MIT", "q/c.py": "GPL-3.0", "q/d.py": "Zlib"}
+
+
+def test_licence_notices_match_however_they_are_wrapped(spark):
+    mozilla = licenses.NOTICES["MPL-2.0"][1]
+    long_line = "Some words about this module that have nothing to do with terms. " * 8
+    rows = [
+        ("words", "\n".join(mozilla.split())),
+        ("comment", "\n".join(f"# {word}" for word in mozilla.split())),
+        ("behind", long_line + "\n" + mozilla.replace(" terms", "\nterms") + "\n" + long_line),
+        ("within", long_line + mozilla + " " + long_line),
+    ]
+    prose = [(f"prose{i}", "The weather was fine and the road was long.") for i in range(30)]
+    found = licenses.file_licenses(spark.createDataFrame(rows + prose, "path string, text string"))
+    assert {r.path: r.license for r in found.where("license is not null").collect()} == {name: "MPL-2.0" for name, _ in rows}

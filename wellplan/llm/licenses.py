@@ -102,9 +102,9 @@ VERSION = re.compile(
 SIGNS = re.compile(r"licen[sc]e|gpl|permission|permitted|redistribut|unencumbered|creative commons|\bcc\b|attribution|mozilla|\bcc0")
 SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+)", re.IGNORECASE)
 CLAUSE = re.compile(r"(?<=[.;:])\s+|\s+[-\u2013\u2014]+\s+")
-RUN = 5
-WRAPPED = 200
 WORD = re.compile(r"[0-9a-z]+")
+LONGEST_NOTICE = max(len(WORD.findall(notice.lower())) for notices in NOTICES.values() for notice in notices)
+COMMENT_MARKS = " \t#*/;%!-"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][^/]*)?$"
 ENOUGH = 0.75
 
@@ -159,23 +159,27 @@ def _identifier(text: str) -> str | None:
 
 
 def _runs(text: str) -> set[str]:
-    """Lines with a sign of a licence, alone, by clause, and joined with up to ``RUN`` - 1 neighbours.
+    """Runs of neighbouring clauses with a sign of a licence, wrapped over any number of lines.
 
-    Lines longer than ``WRAPPED`` characters are not wrapped and stand alone.
+    A notice starts and ends with a line or clause, comment marks aside.  A run grows until it holds as many words
+    as the longest notice, so each notice is covered however its lines are broken, and a text
+    takes time in proportion to its length.
     """
     if not SIGNS.search(text):
         return set()
-    lines = [line for line in text.split("\n") if WORD.search(line)]
-    signs = [bool(SIGNS.search(line)) for line in lines]
-    runs = {part for line, sign in zip(lines, signs) if sign for part in CLAUSE.split(line) if SIGNS.search(part)}
-    for start in range(len(lines)):
-        if not any(signs[start : start + RUN]):
-            continue
-        for end in range(start + 1, min(start + RUN, len(lines)) + 1):
-            if end > start + 1 and max(len(lines[start]), len(lines[end - 1])) > WRAPPED:
-                break
-            if any(signs[start:end]):
-                runs.add("\n".join(lines[start:end]))
+    lines = (line.lstrip(COMMENT_MARKS) for line in text.split("\n"))
+    pieces = [piece for line in lines for piece in CLAUSE.split(line) if WORD.search(piece)]
+    signs = [bool(SIGNS.search(piece)) for piece in pieces]
+    sizes = [len(WORD.findall(piece)) for piece in pieces]
+    runs, following = set(), len(pieces)
+    for start in range(len(pieces) - 1, -1, -1):
+        following = start if signs[start] else following
+        words, end = 0, start
+        while end < len(pieces) and words < LONGEST_NOTICE:
+            words += sizes[end]
+            end += 1
+            if following < end:
+                runs.add("\n".join(pieces[start:end]))
     return runs
 
 

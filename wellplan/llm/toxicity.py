@@ -177,19 +177,29 @@ def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(examples: Iterable[tuple[str, int]], landmarks: int = 256, seed: int = 7) -> ToxicityModel:
-    """Fit on ``(text, toxic)`` pairs; a third of them only sets the logistic curve.
+def train(
+    examples: Iterable[tuple[Iterable[str], int]],
+    landmarks: int = 256,
+    seed: int = 7,
+    clean_words: int = 6000,
+    hard_words: int = 3000,
+) -> ToxicityModel:
+    """Fit on pairs of a text's distinct words and its label; a third only sets the logistic curve.
 
     A word is blamed when several toxic texts and no clean one have it, where near copies of
     a text count once, or when it is the likeliest culprit of its text.  Without both kinds
     of examples every text scores as the share of toxic ones.
+
+    The machine is fitted on at most ``clean_words`` words of clean texts, drawn at random,
+    and in each pass on the ``hard_words`` that the last one came closest to blaming; every
+    clean word is scored to find those.
     """
     random = np.random.default_rng(seed)
     bags: dict[bool, list[frozenset[str]]] = {True: [], False: []}
     counts = {True: 0, False: 0}
     seen: set[str] = set()
-    for text, toxic in examples:
-        label, words = bool(toxic), frozenset(map(intern, text_words(text)))
+    for distinct, toxic in examples:
+        label, words = bool(toxic), frozenset(map(intern, distinct))
         if words:
             counts[label] += 1
             if label or counts[label] % 3 == 0:
@@ -210,16 +220,16 @@ def train(examples: Iterable[tuple[str, int]], landmarks: int = 256, seed: int =
     blamed = {max(sorted(bag - seen), key=shared.__getitem__) for bag in fit_toxic if bag - seen}
     blamed = {w for w in blamed if shared[w] > 1} or blamed or set(fit_toxic[0])
     blamed |= {w for w, texts in shared.items() if texts >= max(5, len(fit_toxic) / 100)}
-    examples_clean = [str(w) for w in random.permutation(innocent)[:6000]]
+    examples_clean = [str(w) for w in random.permutation(innocent)[:clean_words]]
     for _ in range(3):
         table = _fit_table(sorted(blamed), examples_clean, landmarks, random)
         suspects = sorted(shared)
         values = dict(zip(suspects, score_words(table, suspects), strict=True)) if suspects else {}
-        hardest = np.array(innocent)[np.argsort(-score_words(table, innocent))[:3000]]
+        hardest = np.array(innocent)[np.argsort(-score_words(table, innocent))[:hard_words]]
         limit = score_words(table, [str(hardest[0])])[0]
         blamed |= {max(sorted(bag - seen), key=values.__getitem__) for bag in fit_toxic if bag - seen}
         blamed |= {w for w, v in values.items() if v > limit}
-        examples_clean = sorted({*examples_clean[:6000], *map(str, hardest)})
+        examples_clean = sorted({*examples_clean[:clean_words], *map(str, hardest)})
     table = _fit_table(sorted(blamed), examples_clean, landmarks, random)
     held = held_toxic + bags[False]
     worst = np.array([score_words(table, sorted(bag)).max() for bag in held])
@@ -233,7 +243,7 @@ def train_on(
     """Fit on at most ``per_class`` texts of each label, drawn by the hash of ``key``.
 
     Keys and labels alone decide the sample, so texts are never shuffled beyond it, and only
-    its texts reach the driver.  A key labelled both ways counts as toxic; of several texts
+    their distinct words reach the driver.  A key labelled both ways counts as toxic; of several texts
     with one key the greatest is used.  Rows without a key or label are left out.
     """
     present = docs.select(F.col(key).alias("key")).distinct()
@@ -252,8 +262,10 @@ def train_on(
         .groupBy("toxic", "order", "key")
         .agg(F.max("text").alias("text"))
     )
-    rows = sorted(texts.collect(), key=lambda row: (row["toxic"], row["order"]))
-    return train((row["text"] or "", row["toxic"]) for row in rows)
+    schema = T.StructType().add("words", T.ArrayType(T.StringType()))
+    words = text_struct(lambda: lambda text: (sorted(text_words(text)),), schema)
+    rows = texts.select("toxic", "order", words(F.col("text"))["words"].alias("words")).collect()
+    return train((row["words"], row["toxic"]) for row in sorted(rows, key=lambda row: (row["toxic"], row["order"])))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
