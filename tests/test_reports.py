@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from tests import golden
 from wellplan.plans import curves, jobs, properties, reports, wells
@@ -96,3 +99,14 @@ def test_curve_key_near_misses_counts_neighbours_per_part(spark):
     ]
     text = result._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in text and "Cartesian" not in text
+
+
+def test_estimated_curve_keys_are_within_five_percent(spark):
+    sizes = {"one": 1, "few": 40, "many": 5_000, "most": 200_000}
+    wells_of = [
+        spark.range(2 * size).selectExpr(f"'{name}' AS scenario", f"concat('KEY_', id % {size}) AS tc_name")
+        for name, size in sizes.items()
+    ]
+    found = dict(reports.approx_distinct_curve_keys(reduce(DataFrame.union, wells_of)).collect())
+    assert found.keys() == sizes.keys()
+    assert all(abs(found[name] - size) <= 0.05 * size for name, size in sizes.items())
