@@ -289,6 +289,12 @@ def test_secrets_are_masked_in_their_own_row(spark):
     )
 
 
+def test_texts_are_scanned_once_to_filter_on_their_secrets(spark, capsys):
+    docs = spark.createDataFrame([("x",)], "text string")
+    docs.withColumn("spans", secrets.secret_spans(F.col("text"))).where(F.size("spans") > 0).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_rows_with_one_key_stay_or_go_together(spark):
     item = " ".join(f"w{i}" for i in range(12))
     docs = spark.createDataFrame([(None, item), (1, "a b"), (1, item), (2, "c d")], "doc_id long, text string")

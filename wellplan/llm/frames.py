@@ -12,11 +12,15 @@ from pyspark.sql import types as T
 from wellplan.runtime import checkpoint_root
 
 
-def text_struct(make: Callable[[], Callable[[str], tuple]], schema: T.StructType) -> Callable[[Column], Column]:
+def text_struct(make: Callable[[], Callable[[str], tuple]], schema: T.StructType, once: bool = False) -> Callable[[Column], Column]:
     """Column function that turns a text into one struct of ``schema``.
 
     ``make`` runs once per task and returns the function applied to every text, so tables
     and caches it builds live as long as the task.  A null text is read as an empty one.
+
+    Spark runs it once for a filter on its result and again for the result, in a Python process
+    each.  With ``once`` it does not, as the function then counts as non-deterministic; refer
+    to its result by a column name, since every other mention is a run of its own.
     """
     names = schema.fieldNames()
 
@@ -27,7 +31,8 @@ def text_struct(make: Callable[[], Callable[[str], tuple]], schema: T.StructType
             rows = [scan(text or "") for text in texts]
             yield pd.DataFrame(rows, columns=names)
 
-    return lambda text: run(text.cast("string"))
+    function = run.asNondeterministic() if once else run
+    return lambda text: function(text.cast("string"))
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ CANDIDATE = (
     .add("hash", "string")
     .add("random", "boolean")
 )
-_spans = text_struct(_scanner, T.StructType().add("spans", T.ArrayType(CANDIDATE)))
+_spans = text_struct(_scanner, T.StructType().add("spans", T.ArrayType(CANDIDATE)), once=True)
 
 
 def secret_spans(text: Column) -> Column:
