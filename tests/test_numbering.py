@@ -7,7 +7,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wellplan.operators.numbering import first_n, global_row_number, group_row_number, running_max_before
+from wellplan.operators.numbering import first_n, global_row_number, group_row_number, numbered_rows, running_max_before
+from wellplan.sources.csv import csv_export, read_back_text
 
 KEYS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "10", "2", "", None]), st.integers(0, 5)),
@@ -71,3 +72,18 @@ def test_dense_running_max_handles_far_outliers(spark):
         got = running_max_before(df, "o", "v", "m", partitions=6, dense=dense)
         assert set(got.columns) == {"o", "v", "m"}
         assert {r.o: r.m for r in got.collect()} == expected
+
+
+def test_numbered_rows_are_exported_in_order_without_a_sample(spark, scratch_dir):
+    global_row_number(spark.range(1000).repartition(3), ["id"], out="n").write.parquet(f"{scratch_dir}/numbered")
+    stored = spark.read.parquet(f"{scratch_dir}/numbered")
+    assert numbered_rows(stored, "n") == 1000 and numbered_rows(stored, "id") is None
+    spark.sparkContext.setJobGroup("numbered export", "")
+    csv_export(stored, f"{scratch_dir}/csv", numbered="n")
+    spark.sparkContext.setJobGroup("", "")
+    # One job shuffles the rows and one writes them.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("numbered export")) == 2
+    lines = read_back_text(spark, f"{scratch_dir}/csv", ["idx", "id"]).selectExpr("_metadata.file_name file", "int(idx) idx", "int(id) id")
+    rows = sorted(lines.collect())
+    assert [r.idx for r in rows] == list(range(1, 1001)) and all(r.id == r.idx - 1 for r in rows)
+    assert len({r.file for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
