@@ -5,6 +5,7 @@ well counts per scenario are the same before and after allocation."""
 from __future__ import annotations
 
 import datetime
+import glob
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests import golden
 from wellplan.plans import curves, properties, wells
+from wellplan.runtime import checkpoint_root
 from wellplan.sources.tables import PROPERTY_DATES, PROPERTY_NUMBERS, PROPERTY_SCHEMA, PROPERTY_TEXT
 
 # Ownership flags as they occur in stored tables: exact, lower case, padded and missing.
@@ -68,3 +70,14 @@ def test_update_keeps_rows_and_is_idempotent(spark, built, catalog, keys, flags,
     assert counts_before == counts_after
     placed.unpersist()
     updated.unpersist()
+
+
+def test_wells_of_known_number_are_placed_without_a_copy(spark, catalog):
+    named = wells.build_wells(golden.inventory(spark))
+    copies = f"{checkpoint_root(spark)}/wellplan/*/matched-wells-*"
+    before = glob.glob(copies)
+    slots = _table(spark, [f"K{i:05d}" for i in range(40)], ["RM"] * 40, 2)
+    assert properties.place_wells(named, catalog, slots).count() == named.count()
+    assert glob.glob(copies) == before
+    with pytest.raises(ValueError, match="fewer free property slots"):
+        properties.place_wells(named, catalog, slots.limit(1))

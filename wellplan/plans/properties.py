@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellplan.functions.text import to_number
-from wellplan.operators.numbering import first_n, global_row_number
+from wellplan.operators.numbering import first_n, global_row_number, numbered_rows
 from wellplan.operators.relational import lookup_first, update_from
 from wellplan.plans.rules import PROPERTY_RULES, PropertyRules
 from wellplan.plans.wells import WELL_COLUMNS
@@ -81,8 +81,11 @@ def check_slots(wells: int, properties: DataFrame, rules: PropertyRules = PROPER
 def allocate_slots(matched: DataFrame, properties: DataFrame, rules: PropertyRules = PROPERTY_RULES) -> DataFrame:
     """Give the well numbered n the n-th free slot; ``id`` becomes text and lateral and
     spacing become numbers (text that is no number gives null).  Fewer slots than
-    wells stops the job; the wells are counted while they are written to scratch storage."""
-    matched, count = materialize_counted(matched, "matched-wells")
+    wells stops the job; wells whose number is not known from their numbering are counted
+    while they are written to scratch storage."""
+    count = numbered_rows(matched, "n")
+    if count is None:
+        matched, count = materialize_counted(matched, "matched-wells")
     check_slots(count, properties, rules)
     slots = numbered_slots(properties, rules)
     joined = matched.join(slots, "n", "left")
