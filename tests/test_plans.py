@@ -3,13 +3,15 @@ hot path, pushed filters, pruned columns, partial per-curve limits and bounded b
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests import golden
 from wellplan import queries
 from wellplan.plans import curves, properties, wells
 from wellplan.plans.reports import property_point_lookup
-from wellplan.sources.tables import read_inventory, read_properties
+from wellplan.sources.tables import later_inventory, later_segments, read_inventory, read_properties, read_records
 
 
 def plan(df) -> str:
@@ -163,3 +165,17 @@ def test_a_plain_window_over_the_table_is_caught(spark, sf001):
     naive = read_inventory(spark, sf001).withColumn("n", F.row_number().over(Window.orderBy("row_num")))
     feeders = _single_partition_feeders(naive)
     assert feeders and not all(f in _BOUNDED for f in feeders)
+
+
+def test_raw_records_are_read_by_compiled_code(spark, sf001, capsys):
+    records = read_records(spark, sf001)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for table in (later_inventory(records), later_segments(records, "BRISCOE")):
+            table.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The Java machine only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000

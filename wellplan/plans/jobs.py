@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wellplan.operators.cleaning import drop_incomplete, normalize_columns, split_incomplete
 from wellplan.plans import curves, properties, revisions, wells
 from wellplan.plans.reports import quarantine
+from wellplan.runtime import materialize
 from wellplan.sources.csv import csv_export, read_back_text, read_export_csv
 from wellplan.sources.jdbc import jdbc_replace, jdbc_scan
 from wellplan.sources.store import StepHook, current_path, recover_table, replace_table
@@ -287,20 +288,32 @@ def plan_wells_into_properties(
 # ---------------------------------------------------------------- later rounds
 
 
+def written_segments(records: DataFrame) -> list[DataFrame]:
+    """The curve segments of raw export ``records``, per export.
+
+    Written once, as the curve steps read them several times and splitting records is slow.
+    """
+    return [materialize(later_segments(records, export), "later-segments") for export, _ in CURVE_EXPORTS]
+
+
+def written_inventory(records: DataFrame) -> DataFrame:
+    """The planned wells of raw export ``records``, written once as numbering reads them twice."""
+    return materialize(later_inventory(records), "later-inventory")
+
+
 def plan_later_round(spark: SparkSession, records: DataFrame, store: str, out_dir: str) -> DataFrame:
     """The whole update once more, with the wells and curves of raw export ``records``.
 
     It starts from the table the last update left at ``store`` and replaces it.
     """
     props = stored_properties(spark, store)
-    segments = [later_segments(records, export) for export, _ in CURVE_EXPORTS]
-    tables = write_curve_tables(*segments, out_dir)
-    return place_and_replace(later_inventory(records), tables, props, store, out_dir)
+    tables = write_curve_tables(*written_segments(records), out_dir)
+    return place_and_replace(written_inventory(records), tables, props, store, out_dir)
 
 
 def refresh_curve_tables(stored: CurveTables, records: DataFrame, out_dir: str) -> CurveTables:
     """Add the curves of raw export ``records`` to the stored catalog and lookup, both written anew."""
-    segments = [later_segments(records, export) for export, _ in CURVE_EXPORTS]
+    segments = written_segments(records)
     parameters = curves.extract_curve_parameters(*segments)
     catalog, later = revisions.refresh_catalog(stored.catalog, curves.build_curve_catalog(*segments))
     catalog = write_parquet(catalog, f"{out_dir}/curve_catalog")
@@ -319,7 +332,7 @@ def revise_planned_scenarios(
     """
     props = stored_properties(spark, store)
     catalog = refresh_curve_tables(tables, records, out_dir).catalog
-    new = wells.build_wells(later_inventory(records))
+    new = wells.build_wells(written_inventory(records))
     return replace_table(revisions.revise_scenarios(props, placed, new, catalog), store)
 
 

@@ -11,7 +11,7 @@ The table has the columns ``export``, ``file``, ``line_id`` (position, rising wi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +49,23 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(records: DataFrame) -> DataFrame:
+def _with_headers(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Records below their file's header, with that header's columns and their ``cells``.
 
-    The headers are written first: Spark then knows how small they are and need not shuffle
-    the records to join them.
+    ``places`` tells where the cell of each of ``columns`` is; a file without one of them stops
+    the read.  The headers are written first: Spark then knows how small they are and need not
+    shuffle the records to join them, and columns are looked up once per file, not per record.
     """
-    headers = materialize(file_headers(records), "headers")
+    wanted = F.array(*map(F.lit, columns)).cast("array<string>")
+    found = {
+        "places": F.transform(wanted, lambda c: F.array_position("names", c).cast("int") - 1),
+        "lacking": F.get(F.array_except(wanted, "names"), F.lit(0)),
+    }
+    headers = materialize(file_headers(records).withColumns(found), "headers")
     below = records.join(headers, "file").where(F.col("line_id") > F.col("header_line"))
-    return below.withColumn("cells", record_cells(F.col("record")))
+    message = F.concat(F.lit("no column "), F.col("lacking"), F.lit(" in "), F.col("file"))
+    cells = F.when(F.col("lacking").isNull(), record_cells(F.col("record"))).otherwise(F.raise_error(message))
+    return below.withColumn("cells", cells)
 
 
 def read_export_records(
@@ -74,16 +82,14 @@ def read_export_records(
     convert.  A file without one of the columns stops the read.
     """
     named = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields if f.name != position}
-    rows = _with_headers(records)
+    rows = _with_headers(records, list(named.values()))
+    at = {name: i for i, name in enumerate(named)}
     cells = []
     for field in schema.fields:
         if field.name == position:
             cells.append(F.col("line_id").cast(field.dataType).alias(position))
             continue
-        name = named[field.name]
-        place = F.array_position("names", name)
-        message = F.concat(F.lit(f"no column {name} in "), F.col("file"))
-        cell = F.get("cells", F.when(place > 0, place.cast("int") - 1).otherwise(F.raise_error(message)))
+        cell = F.get("cells", F.get("places", F.lit(at[field.name])))
         if not isinstance(field.dataType, StringType):
             cell = F.when(F.trim(cell) != "", cell).try_cast(field.dataType)
         cells.append(cell.alias(field.name))
