@@ -167,6 +167,12 @@ def test_a_plain_window_over_the_table_is_caught(spark, sf001):
     assert feeders and not all(f in _BOUNDED for f in feeders)
 
 
+def test_wells_are_shuffled_for_naming_before_their_columns_are_derived(spark, sf001):
+    above, below = plan(wells.build_wells(read_inventory(spark, sf001))).split("Window [", 1)
+    assert "GALVEF" in above
+    assert "GALVEF" not in below
+
+
 def test_raw_records_are_read_by_compiled_code(spark, sf001, capsys):
     records = read_records(spark, sf001)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
