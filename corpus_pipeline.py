@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from wellplan.llm import decontaminate, queries, secrets, simhash, toxicity
 from wellplan.llm.byte_bpe import read_ranks, shared_coder
-from wellplan.llm.frames import text_struct, unused_name
+from wellplan.llm.frames import texts_struct, unused_name
 from wellplan.runtime import scratch_path
 
 
@@ -43,9 +43,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     def scanner():
         coder = shared.value
-        return lambda text: (coder.encode(text),)
+        return lambda texts: zip(coder.encode_all(texts))
 
-    ids = text_struct(scanner, T.StructType().add("ids", T.ArrayType(T.IntegerType())))(F.col("text"))["ids"]
+    ids = texts_struct(scanner, T.StructType().add("ids", T.ArrayType(T.IntegerType())))(F.col("text"))["ids"]
     name = unused_name(docs, "token_ids")
     encoded = docs.withColumn(name, ids).drop("text")
     return encoded.withColumn(unused_name(docs, "n_tokens"), F.size(name))

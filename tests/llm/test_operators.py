@@ -15,7 +15,18 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import models
 
-from wellplan.llm import decontaminate, licenses, main_text, pii, secrets, simhash, toxicity, unigram, vector_links
+from wellplan.llm import (
+    byte_bpe,
+    decontaminate,
+    licenses,
+    main_text,
+    pii,
+    secrets,
+    simhash,
+    toxicity,
+    unigram,
+    vector_links,
+)
 from wellplan.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -39,6 +50,34 @@ def test_bpe_equals_the_public_encoder_and_round_trips():
         assert coder.decode(ids).decode() == text
 
 
+@needs_tokenizers
+def test_bpe_of_many_texts_shares_rank_lookups_and_survives_a_full_cache(monkeypatch):
+    ranks = read_ranks(os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken"))
+    public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = _random_texts(300, [" ", " ", "qu", "é", "tion", "漢", "er", "\n", "x", "ß"], longest=200)
+    expected = [public.encode_ordinary(text) for text in texts]
+    lookups = []
+    lowest = byte_bpe.RankQueue.lowest
+    monkeypatch.setattr(byte_bpe.RankQueue, "lowest", lambda queue: lookups.append(1) or lowest(queue))
+    coder = ByteBpe(ranks)
+    assert list(coder.encode_all(texts)) == expected
+    assert len(lookups) < len(coder.cache)
+    monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 500)
+    monkeypatch.setattr(byte_bpe, "SPLIT_TOGETHER", 1000)
+    monkeypatch.setattr(byte_bpe, "MERGED_TOGETHER", 50)
+    coder = ByteBpe(ranks)
+    assert list(coder.encode_all(texts)) == expected
+    assert len(coder.cache) <= 500
+
+
+def test_bpe_takes_up_a_lower_rank_that_a_merge_opens():
+    tokens = [b"a", b"b", b"c", b"abc", b"ab", b"bc", b"ca", b"abca"]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(letters) for n in range(1, 8) for letters in itertools.product("abc", repeat=n)]
+    assert list(ByteBpe(ranks).encode_all(texts)) == [public.encode_ordinary(text) for text in texts]
+
+
 @needs_tokenizers
 def test_unigram_counts_equal_the_public_tokenizer():
     pieces = unigram.read_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))

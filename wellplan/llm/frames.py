@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,13 +23,20 @@ def text_struct(make: Callable[[], Callable[[str], tuple]], schema: T.StructType
     each.  With ``once`` it does not, as the function then counts as non-deterministic; refer
     to its result by a column name, since every other mention is a run of its own.
     """
+    return texts_struct(lambda: partial(map, make()), schema, once)
+
+
+def texts_struct(
+    make: Callable[[], Callable[[Iterable[str]], Iterable[tuple]]], schema: T.StructType, once: bool = False
+) -> Callable[[Column], Column]:
+    """``text_struct`` for a function that takes many texts and gives a tuple for each, in order."""
     names = schema.fieldNames()
 
     @F.pandas_udf(schema)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scan = make()
         for texts in batches:
-            rows = [scan(text or "") for text in texts]
+            rows = list(scan(text or "" for text in texts))
             yield pd.DataFrame(rows, columns=names)
 
     function = run.asNondeterministic() if once else run

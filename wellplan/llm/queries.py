@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from wellplan.llm import (
     vector_links,
 )
 from wellplan.llm.byte_bpe import read_ranks, shared_coder
-from wellplan.llm.frames import cut, text_struct
+from wellplan.llm.frames import cut, text_struct, texts_struct
 from wellplan.llm.unigram import UnigramCounter, read_pieces
 
 TOXIC_FROM = 0.7
@@ -134,15 +135,15 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
         coder = shared.value
         names = {rank: str(rank) for rank in coder.tokens}
 
-        def scan(text: str) -> tuple:
-            ids = coder.encode(text)
-            listed = ",".join(map(names.__getitem__, ids)).encode()
-            return len(ids), sha256(listed).hexdigest(), sha256(coder.decode(ids)).hexdigest()
+        def scan(texts: Iterable[str]) -> Iterator[tuple]:
+            for ids in coder.encode_all(texts):
+                listed = ",".join(map(names.__getitem__, ids)).encode()
+                yield len(ids), sha256(listed).hexdigest(), sha256(coder.decode(ids)).hexdigest()
 
         return scan
 
     schema = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
-    encoded = text_struct(scanner, schema)(F.col("text"))
+    encoded = texts_struct(scanner, schema)(F.col("text"))
     return _table(spark, tables, "documents").select("doc_id", encoded.alias("e")).select("doc_id", "e.*")
 
 
